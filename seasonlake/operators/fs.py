@@ -49,6 +49,19 @@ class LakeFS:
                 found[int(m.group(1))] = name
         return found
 
+    def first_data_file(self, path: str) -> str | None:
+        """Any visible data file below ``path`` (searched recursively), or None."""
+        fs, p = self._resolve(path)
+        if not fs.exists(p):
+            return None
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")) and status.getLen() > 0:
+                return status.getPath().toString()
+        return None
+
     def delete_dir(self, path: str) -> bool:
         """Remove one folder and everything below it."""
         fs, p = self._resolve(path)

@@ -108,9 +108,12 @@ def dataset_schema(spark: SparkSession, root: str, dataset: str, fs: LakeFS | No
     fs = fs or LakeFS(spark)
     path = dataset_path(root, dataset)
     fields: dict[str, T.DataType] = {}
-    for season in sorted(fs.season_dirs(path)):
-        part = spark.read.parquet(f"{path}/season={season}")
-        for f in part.schema.fields:
+    for season, name in sorted(fs.season_dirs(path).items()):
+        sample = fs.first_data_file(f"{path}/{name}")
+        if sample is None:
+            continue
+        # Each season is written by one job with one schema; one footer per season is enough.
+        for f in spark.read.parquet(sample).schema.fields:
             fields[f.name] = _wider(fields[f.name], f.dataType) if f.name in fields else f.dataType
     fields.pop(SEASON, None)
     return T.StructType(
@@ -187,3 +190,18 @@ def purge_history(
     """Purge all listed datasets; returns the seasons removed per dataset."""
     fs = fs or LakeFS(spark)
     return {d: purge_dataset(root, d, current_season, fs) for d in datasets}
+
+
+def stored_season_counts(
+    spark: SparkSession, root: str, dataset: str, seasons: Sequence[int], fs: LakeFS | None = None
+) -> DataFrame:
+    """``season, n_rows`` read back for each listed season, 0 where nothing is stored."""
+    from seasonlake.sources.seasons import season_counts
+
+    fs = fs or LakeFS(spark)
+    path = dataset_path(root, dataset)
+    if fs.season_dirs(path):
+        stored = spark.read.schema("season int").parquet(path)
+    else:
+        stored = spark.createDataFrame([], "season int")
+    return season_counts(spark, stored, seasons)

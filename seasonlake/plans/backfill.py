@@ -167,18 +167,20 @@ def run_backfill(
     layer: str = DEFAULT_LAYER,
     parallelism: int = 5,
     validated: bool = False,
+    record_start: bool = True,
 ) -> BackfillResult:
     """Purge all history before ``current_season`` and load ``seasons`` of every source.
 
     ``current_season`` is fixed for the whole run. A request that fails the
     checks raises ``ValueError`` before anything is deleted or recorded. One
-    writer per lake root at a time.
+    writer per lake root at a time. ``record_start=False`` carries out a run
+    whose start event is already in the ledger under ``job_id``.
     """
     check_registry(sources)
     wanted = list(dict.fromkeys(seasons)) if validated else validate_seasons(list(seasons), current_season)
     job_id = job_id or str(uuid.uuid4())
     fs = fs or LakeFS(spark)
-    if ledger is not None:
+    if ledger is not None and record_start:
         ledger.record_start(job_id, list(wanted))
     started = time.time()
     try:
