@@ -10,6 +10,8 @@ neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,12 @@ from seasonlake.operators.ledger import LEDGER_SCHEMA
 from seasonlake.operators.state_table import merge_run_state
 from seasonlake.sources.registry import SEASON
 
-BATCH_FOLDER = "stream-batch-{:012d}"
+BATCH_FOLDER = "stream-{}-batch-{:012d}"
+
+
+def stream_tag(checkpoint: str) -> str:
+    """Short stable name of a stream: the same checkpoint always gives the same tag."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:10]
 
 
 def _file_stream(
@@ -65,13 +72,14 @@ def start_in_play_stream(
 ) -> StreamingQuery:
     """Append the rows of season ``in_play`` arriving in ``feed_dir`` to that season's partition.
 
-    Each micro-batch lands in its own folder ``stream-batch-<id>`` inside
-    ``{root}/{dataset}/season={in_play}``; a replayed batch overwrites its own
-    folder. Rows of other seasons are ignored and no other partition is
+    Each micro-batch lands in its own folder ``stream-<tag>-batch-<id>``
+    inside ``{root}/{dataset}/season={in_play}``, the tag naming the stream
+    by its checkpoint; a replayed batch overwrites its own folder. Rows of other seasons are ignored and no other partition is
     touched. Reading the dataset restores ``season`` from the folder.
     """
     schema = _feed_schema(spark, feed_dir, file_glob)
     target = season_path(root, dataset, in_play)
+    tag = stream_tag(checkpoint)
     rows = _file_stream(spark, feed_dir, schema, file_glob, max_files_per_trigger).where(
         F.col(SEASON) == in_play
     )
@@ -79,7 +87,7 @@ def start_in_play_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.drop(SEASON).write.mode("overwrite").parquet(f"{target}/{BATCH_FOLDER.format(batch_id)}")
+        batch.drop(SEASON).write.mode("overwrite").parquet(f"{target}/{BATCH_FOLDER.format(tag, batch_id)}")
 
     return _start(rows, write_batch, checkpoint, available_now, interval)
 
