@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seasonlake.functions.keys import REGISTERED_DATASETS
 from seasonlake.operators import ledger as L
 from seasonlake.operators.state_table import read_run_state
+from seasonlake.plans.queue import queued_runs
 from seasonlake.streaming.ingest import start_run_state_stream
 from seasonlake.workspace import fresh_folder
 
@@ -164,3 +165,17 @@ def run_state_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         q.awaitTermination()
     return read_run_state(spark, state)
+
+
+QUEUED_RUNS_SQL = (
+    "WITH j AS (SELECT job_id, count(*) FILTER (op = 'update') AS n_update, "
+    "arg_min(seasons, event_id) FILTER (op = 'put') AS seasons, "
+    "arg_min(created_at, event_id) FILTER (op = 'put') AS created_at, "
+    "count(*) FILTER (op = 'put') AS n_put FROM job_events GROUP BY job_id) "
+    "SELECT job_id, seasons, created_at FROM j WHERE n_update = 0 AND n_put > 0"
+)
+
+
+def queued_runs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Started runs without a finish, oldest first: what the backfill worker would carry out next."""
+    return queued_runs(_events(spark, tables_dir))

@@ -40,6 +40,7 @@ CASES = [
     (ledger.partition_last_written_report, ledger.PARTITION_LAST_WRITTEN_SQL),
     (ledger.ledger_anomalies_report, ledger.LEDGER_ANOMALIES_SQL),
     (ledger.run_state_stream_report, ledger.RUN_STATE_SQL),
+    (ledger.queued_runs_report, ledger.QUEUED_RUNS_SQL),
     (api.authorize_requests_report, api.AUTHORIZE_REQUESTS_SQL),
     (api.validate_requests_report, api.VALIDATE_REQUESTS_SQL),
     (api.backfill_status_check, api.BACKFILL_STATUS_CHECK_SQL),
