@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -45,39 +42,3 @@ def duck(data_dir):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(data_dir, name)}'")
     return con
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        v = v.replace(tzinfo=None)
-        return v.date().isoformat() if v.time() == dt.time() else v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, float) and v == int(v):
-        return int(v)
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, cols) -> list[tuple]:
-    return sorted((tuple(_norm(r[c]) for c in cols) for _, r in pdf.iterrows()), key=repr)
-
-
-def assert_matches_sql(df, con, sql: str) -> None:
-    """The DataFrame holds exactly the rows of the SQL result, as a multiset, on its own columns."""
-    got = df.toPandas()
-    want = con.execute(sql).df()
-    cols = list(got.columns)
-    assert set(cols) <= set(want.columns), f"SQL lacks columns {set(cols) - set(want.columns)}"
-    a, b = rows_of(got, cols), rows_of(want, cols)
-    assert len(a) == len(b), f"{len(a)} rows, SQL has {len(b)}"
-    assert a == b

@@ -165,3 +165,23 @@ def test_scan_is_pruned_and_pushed_down(spark, data_dir, tmp_path):
     plan = formatted_plan(back)
     assert "PartitionFilters: [isnotnull(season" in plan and "ReadSchema: struct<team:string>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_queue_worker_runs_each_queued_run(spark, tmp_path):
+    from seasonlake.plans.queue import queued_runs, run_queued_backfills
+
+    ledger = Ledger(spark, str(tmp_path / "ledger"), clock=lambda: 1_900_000_000)
+    # Made-up queued runs: two waiting (2020 and 2024 starts) and one already finished.
+    ledger.record_start("q1", [1999], at=1_590_000_000)
+    ledger.record_start("q2", [1997, 1999], at=1_710_000_000)
+    ledger.record_start("done", [1997], at=1_600_000_000)
+    ledger.record_finish("done", "success", "ok", [], [], at=1_600_000_100)
+    assert [r.job_id for r in queued_runs(ledger.events()).collect()] == ["q1", "q2"]
+    srcs = {"a": source(spark, "a", [(1997, "x", 1), (1999, "z", 3), (2021, "n", 0)])}
+    results = run_queued_backfills(spark, ledger, srcs, str(tmp_path / "lake"))
+    assert [(r.job_id, r.status, r.written) for r in results] == [
+        ("q1", "success", ["bronze/a/season=1999"]),
+        ("q2", "success", ["bronze/a/season=1997", "bronze/a/season=1999"]),
+    ]
+    assert queued_runs(ledger.events()).count() == 0
+    assert counts(spark, str(tmp_path / "lake"), "a") == {1997: 1, 1999: 1}
