@@ -185,3 +185,17 @@ def test_queue_worker_runs_each_queued_run(spark, tmp_path):
     ]
     assert queued_runs(ledger.events()).count() == 0
     assert counts(spark, str(tmp_path / "lake"), "a") == {1997: 1, 1999: 1}
+
+
+def test_listing_a_real_lake(spark, tmp_path):
+    from seasonlake.operators.listing import lake_listing, list_partitions, purge_plan
+
+    root = str(tmp_path / "bronze")
+    write_partitions(frame(spark, [(1999, "a", 1), (2001, "b", 2)]), root, "rosters")
+    write_partitions(frame(spark, [(1999, "a", 1)]), root, "unlisted")
+    listing = lake_listing(spark, root, "local")
+    parts = {(r.dataset, r.season) for r in list_partitions(listing).collect()}
+    assert parts == {("rosters", 1999), ("rosters", 2001)}
+    plan = [(r.bucket, r.dataset, r.season, r.n_objects) for r in purge_plan(listing, 2001).collect()]
+    assert [p[:3] for p in plan] == [("local", "rosters", 1999)] and plan[0][3] >= 1
+    assert lake_listing(spark, str(tmp_path / "missing"), "local").count() == 0
