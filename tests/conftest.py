@@ -7,10 +7,7 @@ import os
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-
-def tables_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from sqlcheck import tables_dir
 
 
 @pytest.fixture(scope="session")

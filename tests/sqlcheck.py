@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pandas as pd
 
 
+def tables_dir(scale: str = "sf0.01") -> str:
+    """The folder of test tables at one scale, under ``$TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
