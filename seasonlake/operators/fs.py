@@ -29,6 +29,16 @@ class LakeFS:
         p = self._jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self._conf), p
 
+    def qualify(self, path: str) -> str:
+        """The fully qualified URI of ``path`` (scheme, authority, absolute path)."""
+        fs, p = self._resolve(path)
+        return str(fs.makeQualified(p).toString()).rstrip("/")
+
+    def is_within(self, path: str, folder: str) -> bool:
+        """Whether ``path`` is ``folder`` or lies below it."""
+        inner, outer = self.qualify(path), self.qualify(folder)
+        return inner == outer or inner.startswith(outer + "/")
+
     def exists(self, path: str) -> bool:
         fs, p = self._resolve(path)
         return bool(fs.exists(p))

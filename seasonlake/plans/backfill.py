@@ -144,6 +144,14 @@ def _purge_and_load(
     return outcomes
 
 
+def check_sources_outside(sources: dict[str, Source], root: str, fs: LakeFS) -> None:
+    """Refuse a source that reads from inside the lake: the purge would delete it before it is read."""
+    for name, src in sources.items():
+        for path in getattr(src, "paths", ()):
+            if fs.is_within(path, root) or fs.is_within(root, path):
+                raise ValueError(f"source {name} reads {path}, which overlaps the lake root {root}")
+
+
 def summarize(outcomes: list[Outcome]) -> tuple[str, str, list[str], list[str]]:
     """Status, message, written and errors of a run, in registry then request order."""
     loads = sorted((o for o in outcomes if o.phase == "load"), key=lambda o: o.step)
@@ -172,7 +180,8 @@ def run_backfill(
     """Purge all history before ``current_season`` and load ``seasons`` of every source.
 
     ``current_season`` is fixed for the whole run. A request that fails the
-    checks raises ``ValueError`` before anything is deleted or recorded. One
+    checks, or a source that reads from inside the lake, raises ``ValueError``
+    before anything is deleted or recorded. One
     writer per lake root at a time. ``record_start=False`` carries out a run
     whose start event is already in the ledger under ``job_id``.
     """
@@ -180,6 +189,7 @@ def run_backfill(
     wanted = list(dict.fromkeys(seasons)) if validated else validate_seasons(list(seasons), current_season)
     job_id = job_id or str(uuid.uuid4())
     fs = fs or LakeFS(spark)
+    check_sources_outside(sources, root, fs)
     if ledger is not None and record_start:
         ledger.record_start(job_id, list(wanted))
     started = time.time()

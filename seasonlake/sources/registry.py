@@ -33,10 +33,15 @@ DEFAULT_TABLES: dict[str, str] = {
 
 @dataclass(frozen=True)
 class Source:
-    """A named dataset and how to read it; ``load`` returns rows with an int ``season``."""
+    """A named dataset and how to read it; ``load`` returns rows with an int ``season``.
+
+    ``paths`` names the folders or files the source reads, when known, so a
+    backfill can refuse a source that lies inside the lake it purges.
+    """
 
     name: str
     load: Loader
+    paths: tuple[str, ...] = ()
 
     def scan(self, spark: SparkSession, seasons: Sequence[int] | None = None) -> DataFrame:
         return scan_seasons(spark, self, seasons)
@@ -64,7 +69,7 @@ def parquet_source(
             df = df.where(F.col(SEASON).isin(list(seasons)))
         return df
 
-    return Source(name, load)
+    return Source(name, load, (path,))
 
 
 def table_registry(

@@ -199,3 +199,16 @@ def test_listing_a_real_lake(spark, tmp_path):
     plan = [(r.bucket, r.dataset, r.season, r.n_objects) for r in purge_plan(listing, 2001).collect()]
     assert [p[:3] for p in plan] == [("local", "rosters", 1999)] and plan[0][3] >= 1
     assert lake_listing(spark, str(tmp_path / "missing"), "local").count() == 0
+
+
+def test_source_inside_the_lake_is_refused(spark, tmp_path):
+    from seasonlake.sources.registry import parquet_source
+
+    root = str(tmp_path / "bronze")
+    write_partitions(frame(spark, [(1995, "old", 0), (1999, "x", 1)]), root, "a")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    inside = {"a": parquet_source("a", root + "/a")}
+    with pytest.raises(ValueError, match="overlaps the lake root"):
+        run_backfill(spark, inside, [1999], root, 2001, ledger)
+    assert counts(spark, root, "a") == {1995: 1, 1999: 1}
+    assert ledger.events().count() == 0
