@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-from sqlcheck import tables_dir
+from sqlcheck import duck_over, tables_dir
 
 
 @pytest.fixture(scope="session")
@@ -33,9 +30,4 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(data_dir, name)}'")
-    return con
+    return duck_over(data_dir)

@@ -14,6 +14,23 @@ def tables_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+_CONNECTIONS: dict[str, object] = {}
+
+
+def duck_over(folder: str):
+    """A DuckDB connection with one view per Parquet table of ``folder`` (kept for reuse)."""
+    import duckdb
+
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".parquet"):
+                con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{os.path.join(folder, name)}'")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from sqlcheck import assert_matches_sql
+from sqlcheck import assert_matches_sql, duck_over, tables_dir
 from pyspark.sql import functions as F
 
 from seasonlake.jobs import api, ingest, lake, ledger
@@ -49,9 +49,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, duck, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), duck, sql)
+def test_job_matches_sql(spark, job, sql, scale):
+    folder = tables_dir(scale)
+    assert_matches_sql(job(spark, folder), duck_over(folder), sql)
 
 
 def test_intake_answers_and_queues(spark, duck, data_dir):
