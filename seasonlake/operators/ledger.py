@@ -48,12 +48,17 @@ STATE_COLUMNS = ["job_id", "status", "message", "written", "errors", "seasons",
 
 
 class Ledger:
-    """Append-only event folder at ``path``; one writer at a time."""
+    """Append-only event folder at ``path``; one writer at a time.
+
+    Event ids grow with every append. The writer reads the largest id once and
+    counts on from there, so single-event appends cost one small write each.
+    """
 
     def __init__(self, spark: SparkSession, path: str, clock=time.time):
         self.spark = spark
         self.path = path
         self.clock = clock
+        self._next_id: int | None = None
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -66,25 +71,39 @@ class Ledger:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
     def next_event_id(self) -> int:
-        top = self.events().agg(F.max("event_id")).first()[0]
-        return 1 if top is None else int(top) + 1
+        """The id the next appended event gets (read from the ledger once per writer)."""
+        if self._next_id is None:
+            top = self.events().agg(F.max("event_id")).first()[0]
+            self._next_id = 1 if top is None else int(top) + 1
+        return self._next_id
 
     def now(self) -> int:
         return int(self.clock())
 
     def append(self, events: DataFrame) -> None:
         """Add events; existing files are never rewritten."""
+        self._next_id = None  # ids of a bulk append are not known here; read them again when needed
+        self._write(events)
+
+    def _write(self, events: DataFrame) -> None:
         events.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]).write.mode(
             "append"
         ).parquet(self.path)
 
-    def _append_rows(self, rows: list[tuple]) -> None:
-        self.append(self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1))
+    def _append_row(self, row: tuple) -> None:
+        # One event as literals over a one-row range: planned and written in the JVM alone.
+        values = [
+            F.array(*[F.lit(x) for x in v]).cast(f.dataType) if isinstance(v, list) else F.lit(v).cast(f.dataType)
+            for v, f in zip(row, LEDGER_SCHEMA.fields)
+        ]
+        event = self.spark.range(1).select(*[v.alias(f.name) for v, f in zip(values, LEDGER_SCHEMA.fields)])
+        self._write(event)
+        self._next_id = row[0] + 1
 
     def record_start(self, job_id: str, seasons: Sequence[int], at: int | None = None) -> None:
         at = self.now() if at is None else at
-        self._append_rows(
-            [(self.next_event_id(), job_id, "put", "running", running_message(len(seasons)), [], [], list(seasons), at, at)]
+        self._append_row(
+            (self.next_event_id(), job_id, "put", "running", running_message(len(seasons)), [], [], list(seasons), at, at)
         )
 
     def record_finish(
@@ -97,8 +116,8 @@ class Ledger:
         at: int | None = None,
     ) -> None:
         at = self.now() if at is None else at
-        self._append_rows(
-            [(self.next_event_id(), job_id, "update", status, message, list(written), list(errors), None, None, at)]
+        self._append_row(
+            (self.next_event_id(), job_id, "update", status, message, list(written), list(errors), None, None, at)
         )
 
     def state(self) -> DataFrame:
