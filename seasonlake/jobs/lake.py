@@ -113,6 +113,23 @@ def lake_inventory_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_inventory(_listing(spark, tables_dir))
 
 
+_BUSIEST_SQL = "(SELECT bucket FROM lake_objects GROUP BY bucket ORDER BY count(*) DESC, bucket LIMIT 1)"
+_ENTRY_RE = "^bronze/(" + _NAMES + ")/season=([0-9]+)/"
+LEDGER_LAKE_RECONCILE_SQL = (
+    "WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY updated_at DESC, "
+    "(op = 'update') DESC, event_id DESC) AS rn FROM job_events), "
+    "w AS (SELECT updated_at, unnest(written) AS entry FROM ranked WHERE rn = 1), "
+    f"l AS (SELECT regexp_extract(entry, '{_ENTRY_RE}', 1) AS dataset, "
+    f"TRY_CAST(regexp_extract(entry, '{_ENTRY_RE}', 2) AS INTEGER) AS season, max(updated_at) AS last_written_at "
+    f"FROM w WHERE regexp_matches(entry, '{_ENTRY_RE}') GROUP BY 1, 2), "
+    f"k AS (SELECT DISTINCT dataset, season FROM ({_PARSED_SQL}) "
+    f"WHERE bucket = {_BUSIEST_SQL} AND dataset IS NOT NULL AND season IS NOT NULL) "
+    "SELECT coalesce(l.dataset, k.dataset) AS dataset, coalesce(l.season, k.season) AS season, "
+    "l.dataset IS NOT NULL AS in_ledger, k.dataset IS NOT NULL AS in_lake, l.last_written_at "
+    "FROM l FULL OUTER JOIN k ON l.dataset = k.dataset AND l.season = k.season"
+)
+
+
 def busiest_bucket(listing: DataFrame) -> str:
     """The bucket holding the most objects (ties to the smaller name)."""
     row = listing.groupBy("bucket").count().orderBy(F.desc("count"), "bucket").first()

@@ -31,6 +31,7 @@ CASES = [
     (lake.purge_plan_report, lake.PURGE_PLAN_SQL),
     (lake.purge_pattern_audit_report, lake.PURGE_PATTERN_AUDIT_SQL),
     (lake.lake_inventory_report, lake.LAKE_INVENTORY_SQL),
+    (lake.ledger_lake_reconcile_report, lake.LEDGER_LAKE_RECONCILE_SQL),
     (ledger.run_state_report, ledger.RUN_STATE_SQL),
     (ledger.get_last_touched_run, ledger.GET_RUN_SQL),
     (ledger.latest_run_report, ledger.LATEST_RUN_SQL),
@@ -96,6 +97,50 @@ def test_run_link_keeps_every_accepted_call(spark, duck, data_dir):
     assert links.where("matched AND (lag_s < 0 OR lag_s > 120)").count() == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_drift_report_against_brute_force(spark, scale):
+    import pandas as pd
+
+    folder = tables_dir(scale)
+    table = pd.read_parquet(f"{folder}/depth_charts.parquet")
+    table = table[table["season"].notna()]
+    want, previous = {}, None
+    for season in sorted(table["season"].unique()):
+        rows = table[table["season"] == season]
+        filled = sorted(c for c in table.columns if c != "season" and rows[c].notna().any())
+        want[int(season)] = (filled, previous is not None and filled != previous)
+        previous = filled
+    got = {r.season: (list(r.filled_columns), r.changed) for r in ingest.schema_drift_depth_charts(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_link_against_brute_force(spark, scale):
+    folder = tables_dir(scale)
+    con = duck_over(folder)
+    calls = con.execute(
+        f"SELECT i.request_id, i.seasons, epoch(r.received_at)::BIGINT AS t, r.body FROM ({api.BACKFILL_REQUEST_INTAKE_SQL}) i "
+        "JOIN api_requests r USING (request_id) WHERE i.status_code = 202"
+    ).fetchall()
+    puts = con.execute(
+        "SELECT job_id, arg_min(seasons, event_id) AS seasons, arg_min(created_at, event_id) AS created_at "
+        "FROM job_events WHERE op = 'put' GROUP BY job_id"
+    ).fetchall()
+    import json
+
+    want = {}
+    for request_id, seasons, t, body in calls:
+        sent = json.loads(body)["seasons"]
+        best = None
+        for job_id, run_seasons, created in puts:
+            if run_seasons is not None and created is not None and list(run_seasons) in (list(seasons), sent) and 0 <= created - t <= 120:
+                cand = (created - t, job_id)
+                best = cand if best is None or cand < best else best
+        want[request_id] = best
+    got = {r.request_id: ((r.lag_s, r.job_id) if r.matched else None) for r in api.request_run_link_report(spark, folder).collect()}
+    assert got == want
+
+
 def test_drift_report_marks_the_layout_change(spark, data_dir):
     rows = {r.season: r for r in ingest.schema_drift_depth_charts(spark, data_dir).collect()}
     assert "dt" in rows[2025].filled_columns and "week" not in rows[2025].filled_columns
