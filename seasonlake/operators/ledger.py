@@ -96,7 +96,7 @@ class Ledger:
             F.array(*[F.lit(x) for x in v]).cast(f.dataType) if isinstance(v, list) else F.lit(v).cast(f.dataType)
             for v, f in zip(row, LEDGER_SCHEMA.fields)
         ]
-        event = self.spark.range(1).select(*[v.alias(f.name) for v, f in zip(values, LEDGER_SCHEMA.fields)])
+        event = self.spark.range(0, 1, 1, 1).select(*[v.alias(f.name) for v, f in zip(values, LEDGER_SCHEMA.fields)])
         self._write(event)
         self._next_id = row[0] + 1
 
