@@ -44,10 +44,11 @@ def season_path(root: str, dataset: str, season: int) -> str:
 
 @dataclass
 class WriteResult:
-    """Rows written in total and, when seasons were named, per season."""
+    """Rows written in total, per season when seasons were named, and rows refused for a null season."""
 
     n_rows: int
     per_season: dict[int, int] = field(default_factory=dict)
+    refused: int = 0
 
 
 def write_partitions(
@@ -66,16 +67,17 @@ def write_partitions(
     """
     path = dataset_path(root, dataset)
     season = F.col(SEASON)
-    out = df.where(season.isNotNull())
+    out = df
     wanted = list(dict.fromkeys(seasons)) if seasons is not None else []
     if seasons is not None:
         out = out.where(season.isin(wanted))
     if rebalance:
         out = out.hint("rebalance", SEASON)
     obs = Observation(f"write-{dataset}-{uuid.uuid4().hex}")
-    metrics = [F.count(F.lit(1)).alias("n_rows")]
+    metrics = [F.count(season).alias("n_rows"), F.count_if(season.isNull()).alias("refused")]
     metrics += [F.count_if(season == s).alias(f"season_{i}") for i, s in enumerate(wanted)]
-    out = out.observe(obs, *metrics)
+    # Counted in the same pass as the write; the null filter stays above the metrics.
+    out = out.observe(obs, *metrics).where(season.isNotNull())
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,7 +86,9 @@ def write_partitions(
     )
     got = obs.get
     per_season = {s: int(got.get(f"season_{i}", 0) or 0) for i, s in enumerate(wanted)}
-    result = WriteResult(int(got.get("n_rows", 0) or 0), per_season)
+    result = WriteResult(int(got.get("n_rows", 0) or 0), per_season, int(got.get("refused", 0) or 0))
+    if result.refused:
+        log.warning("refused %s rows without a season for %s", f"{result.refused:,}", path)
     log.info("wrote %s rows to %s", f"{result.n_rows:,}", path)
     return result
 

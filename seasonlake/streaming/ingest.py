@@ -69,15 +69,17 @@ def start_in_play_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    schema: T.StructType | None = None,
 ) -> StreamingQuery:
     """Append the rows of season ``in_play`` arriving in ``feed_dir`` to that season's partition.
 
     Each micro-batch lands in its own folder ``stream-<tag>-batch-<id>``
     inside ``{root}/{dataset}/season={in_play}``, the tag naming the stream
-    by its checkpoint; a replayed batch overwrites its own folder. Rows of other seasons are ignored and no other partition is
-    touched. Reading the dataset restores ``season`` from the folder.
+    by its checkpoint; a replayed batch overwrites its own folder. Rows of
+    other seasons are ignored and no other partition is touched. Reading the dataset restores ``season`` from the folder. Give
+    ``schema`` when the feed folder may still be empty at start.
     """
-    schema = _feed_schema(spark, feed_dir, file_glob)
+    schema = schema or _feed_schema(spark, feed_dir, file_glob)
     target = season_path(root, dataset, in_play)
     tag = stream_tag(checkpoint)
     rows = _file_stream(spark, feed_dir, schema, file_glob, max_files_per_trigger).where(

@@ -44,8 +44,8 @@ def test_write_replace_is_idempotent(spark, tmp_path):
 
 def test_null_seasons_are_refused(spark, tmp_path):
     root = str(tmp_path / "lake")
-    res = write_partitions(frame(spark, [(None, "x", 1), (2000, "a", 1)]), root, "ds")
-    assert res.n_rows == 1
+    res = write_partitions(frame(spark, [(None, "x", 1), (2000, "a", 1), (None, "y", 2)]), root, "ds")
+    assert (res.n_rows, res.refused) == (1, 2)
     assert counts(spark, root, "ds") == {2000: 1}
     assert not any("HIVE_DEFAULT" in n for n in os.listdir(os.path.join(root, "ds")))
 
