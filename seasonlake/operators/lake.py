@@ -18,6 +18,7 @@ import logging
 import os
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -111,13 +112,18 @@ def dataset_schema(spark: SparkSession, root: str, dataset: str, fs: LakeFS | No
     """
     fs = fs or LakeFS(spark)
     path = dataset_path(root, dataset)
-    fields: dict[str, T.DataType] = {}
-    for season, name in sorted(fs.season_dirs(path).items()):
-        sample = fs.first_data_file(f"{path}/{name}")
-        if sample is None:
-            continue
+
+    def season_schema(name: str) -> T.StructType | None:
         # Each season is written by one job with one schema; one footer per season is enough.
-        for f in spark.read.parquet(sample).schema.fields:
+        sample = fs.first_data_file(f"{path}/{name}")
+        return None if sample is None else spark.read.parquet(sample).schema
+
+    names = [name for _, name in sorted(fs.season_dirs(path).items())]
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        schemas = list(pool.map(season_schema, names))
+    fields: dict[str, T.DataType] = {}
+    for schema in schemas:
+        for f in schema.fields if schema is not None else []:
             fields[f.name] = _wider(fields[f.name], f.dataType) if f.name in fields else f.dataType
     fields.pop(SEASON, None)
     return T.StructType(
