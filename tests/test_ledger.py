@@ -117,3 +117,49 @@ def test_merge_matches_full_fold_for_any_cut(spark, tmp_path):
             merge_run_state(spark, path, batch, n_buckets=4)
             merge_run_state(spark, path, batch, n_buckets=4)
         assert states(read_run_state(spark, path)) == EXPECTED
+
+
+def test_status_answers_as_of_each_poll(spark):
+    import datetime as dt
+
+    from seasonlake.operators.api import status_answers
+
+    rows = [
+        (1, "r1", "put", "running", "go", [], [], [2000], 1_000, 1_000),
+        (2, "r1", "update", "success", "done", ["w"], [], None, None, 1_060),
+        (3, "r2", "update", "failed", "orphan", [], ["e"], None, None, 2_000),
+        (4, "r2", "put", "running", "late put", [], [], [1999], 2_000, 2_000),
+    ]
+
+    def at(sec, frac=0):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=sec, microseconds=frac)
+
+    # Made-up status polls: claims, ids and arrival times chosen to hit each answer.
+    polls = [
+        (10, at(999), "GET", "r1", "[admin]", None),
+        (11, at(1_000, 900_000), "GET", "r1", "[admin]", None),
+        (12, at(1_059), "GET", "r1", "admin", None),
+        (13, at(1_060), "GET", "r1", None, ["admin"]),
+        (14, at(5_000), "GET", "R1", "[admin]", None),
+        (15, at(5_000), "GET", "", "[admin]", None),
+        (16, at(5_000), "GET", None, "[admin]", None),
+        (17, at(5_000), "GET", "r1", "[analyst]", None),
+        (18, at(2_000), "GET", "r2", "[admin]", None),
+        (19, at(5_000), "POST", "r1", "[admin]", None),
+    ]
+    requests = spark.createDataFrame(
+        polls, "request_id bigint, received_at timestamp_ntz, method string, path_job_id string, "
+        "groups_claim string, groups_list array<string>"
+    )
+    got = {r.request_id: tuple(r)[1:] for r in status_answers(requests, events(spark, rows)).collect()}
+    assert got == {
+        10: (404, None, None, None, None),
+        11: (200, "running", "go", 1_000, 1_000),
+        12: (200, "running", "go", 1_000, 1_000),
+        13: (200, "success", "done", 1_000, 1_060),
+        14: (404, None, None, None, None),
+        15: (400, None, None, None, None),
+        16: (400, None, None, None, None),
+        17: (403, None, None, None, None),
+        18: (200, "failed", "orphan", 2_000, 2_000),
+    }
