@@ -6,6 +6,7 @@
     python -m seasonlake drain --tables /data/feeds --root s3a://lake/bronze --ledger s3a://lake/_ledger
     python -m seasonlake in-play --feed /landing/injuries --root s3a://lake/bronze --dataset injuries \\
         --season 2026 --checkpoint s3a://lake/_checkpoints/injuries
+    python -m seasonlake report inventory --root s3a://lake/bronze --bucket lake --out s3a://lake/_reports/inventory
 
 ``--tables`` is a folder with one Parquet table per source (see
 ``seasonlake.sources.registry.DEFAULT_TABLES``). The same file can be given
@@ -22,6 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from seasonlake.operators.ledger import Ledger
+from seasonlake.operators.listing import lake_inventory, lake_listing, purge_plan, unmanaged_objects
 from seasonlake.plans.backfill import load_dataset, run_backfill
 from seasonlake.plans.queue import run_queued_backfills
 from seasonlake.sources.registry import table_registry
@@ -62,6 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--glob")
     s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+
+    r = sub.add_parser("report", help="inventory, purge plan or unmanaged objects of a lake folder")
+    r.add_argument("kind", choices=["inventory", "purge-plan", "unmanaged"])
+    r.add_argument("--root", required=True)
+    r.add_argument("--bucket", default="lake", help="label for the bucket column")
+    r.add_argument("--current-season", type=int, default=dt.datetime.now(dt.timezone.utc).year)
+    r.add_argument("--out", help="write the report as Parquet here instead of printing it")
     return p
 
 
@@ -80,6 +89,19 @@ def main(argv: list[str] | None = None) -> int:
         got = load_dataset(spark, table_registry(args.tables)[args.dataset], args.seasons, args.root, args.dataset)
         print(json.dumps({str(s): {"n_rows": n, "error": e} for s, (n, e) in got.items()}))
         return 0 if all(e is None for _, e in got.values()) else 1
+    if args.command == "report":
+        listing = lake_listing(spark, args.root, args.bucket)
+        if args.kind == "inventory":
+            report = lake_inventory(listing)
+        elif args.kind == "purge-plan":
+            report = purge_plan(listing, args.current_season)
+        else:
+            report = unmanaged_objects(listing)
+        if args.out:
+            report.write.mode("overwrite").parquet(args.out)
+        else:
+            report.orderBy(*report.columns[:3]).show(200, truncate=False)
+        return 0
     if args.command == "drain":
         results = run_queued_backfills(spark, Ledger(spark, args.ledger), table_registry(args.tables), args.root)
         print(json.dumps([{"job_id": r.job_id, "status": r.status} for r in results]))

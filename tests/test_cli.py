@@ -28,3 +28,13 @@ def test_backfill_load_and_drain(spark, data_dir, tmp_path, capsys):
     states = {r.job_id: r.status for r in run_state(ledger.events()).collect()}
     assert states["queued-1"] == "success" and len(states) == 2
     assert 2019 not in {r.season for r in stored_counts(spark, root, "rosters").collect()}
+
+
+def test_reports_on_a_lake(spark, data_dir, tmp_path):
+    root = str(tmp_path / "bronze")
+    assert main(["load", "--tables", data_dir, "--root", root, "--dataset", "rosters", "--seasons", "2019,2020"]) == 0
+    out = str(tmp_path / "plan")
+    assert main(["report", "purge-plan", "--root", root, "--current-season", "2020", "--out", out]) == 0
+    plan = [(r.dataset, r.season) for r in spark.read.parquet(out).collect()]
+    assert plan == [("rosters", 2019)]
+    assert main(["report", "inventory", "--root", root]) == 0
