@@ -8,7 +8,8 @@ is replaced whole and every other season is left alone; running the same
 write twice gives the same lake. A season with no rows creates no folder.
 Rows are rebalanced by season before the write: adaptive execution splits a
 large season into several tasks and merges small ones, so files stay near
-the advisory size instead of one file per input split and season. Per-season
+the advisory size instead of one file per input split and season (without
+adaptive execution, a deterministic salt spreads each season instead). Per-season
 row counts are taken while writing (``observe``), never by reading back.
 """
 
@@ -52,12 +53,31 @@ class WriteResult:
     refused: int = 0
 
 
+SALT_BUCKETS = 16
+
+
+def _spread_by_season(df: DataFrame, salt_buckets: int) -> DataFrame:
+    """Group rows by season for the write without putting a large season in one task.
+
+    With adaptive execution on, a rebalance by season lets Spark split large
+    seasons and merge small ones at run time. Without it, rows are spread over
+    ``salt_buckets`` partitions per season by a hash of their values, which is
+    the same on every retry.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", SEASON)
+    hashable = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in hashable]), F.lit(salt_buckets))
+    return df.repartition(F.col(SEASON), salt)
+
+
 def write_partitions(
     df: DataFrame,
     root: str,
     dataset: str,
     seasons: Sequence[int] | None = None,
     rebalance: bool = True,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> WriteResult:
     """Store ``df`` unchanged under ``{root}/{dataset}``, one folder per season present.
 
@@ -73,7 +93,7 @@ def write_partitions(
     if seasons is not None:
         out = out.where(season.isin(wanted))
     if rebalance:
-        out = out.hint("rebalance", SEASON)
+        out = _spread_by_season(out, salt_buckets)
     obs = Observation(f"write-{dataset}-{uuid.uuid4().hex}")
     metrics = [F.count(season).alias("n_rows"), F.count_if(season.isNull()).alias("refused")]
     metrics += [F.count_if(season == s).alias(f"season_{i}") for i, s in enumerate(wanted)]

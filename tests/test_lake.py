@@ -212,3 +212,17 @@ def test_source_inside_the_lake_is_refused(spark, tmp_path):
         run_backfill(spark, inside, [1999], root, 2001, ledger)
     assert counts(spark, root, "a") == {1995: 1, 1999: 1}
     assert ledger.events().count() == 0
+
+
+def test_write_without_adaptive_execution_spreads_a_large_season(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    rows = [(2000, f"n{i}", i) for i in range(400)] + [(2001, "x", 1)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        res = write_partitions(frame(spark, rows), root, "ds", [2000, 2001], salt_buckets=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert res.per_season == {2000: 400, 2001: 1}
+    files = [f for f in os.listdir(os.path.join(root, "ds", "season=2000")) if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert counts(spark, root, "ds") == {2000: 400, 2001: 1}
