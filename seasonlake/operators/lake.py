@@ -186,7 +186,7 @@ def stored_counts(spark: SparkSession, root: str, dataset: str, fs: LakeFS | Non
     schema = T.StructType([T.StructField(SEASON, T.IntegerType(), True)])
     if not fs.season_dirs(path):
         return spark.createDataFrame([], "season int, n_rows bigint")
-    # With no data column in the schema Spark answers from row-group metadata.
+    # Only the season column is asked for, and it comes from folder names: no data column is read.
     stored = spark.read.schema(schema).parquet(path)
     return stored.groupBy(SEASON).agg(F.count(F.lit(1)).alias("n_rows"))
 

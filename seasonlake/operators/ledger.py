@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 from seasonlake.functions.keys import REGISTERED_DATASETS, written_entry_parts
 from seasonlake.functions.messages import RUNNING_MESSAGE, running_message
 from seasonlake.functions.times import epoch_utc_date
+from seasonlake.operators.fs import LakeFS
+from seasonlake.operators.listing import list_partitions
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -60,13 +62,8 @@ class Ledger:
         self.clock = clock
         self._next_id: int | None = None
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
     def events(self) -> DataFrame:
-        if not self._exists():
+        if not LakeFS(self.spark).exists(self.path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
 
@@ -337,8 +334,6 @@ def ledger_lake_reconcile(
     require_slash: bool = True,
 ) -> DataFrame:
     """Partitions the ledger says were written against those the bucket listing holds."""
-    from seasonlake.operators.listing import list_partitions
-
     ledger_side = (
         _written_partitions(events, datasets, require_slash=require_slash)
         .groupBy("dataset", "season")

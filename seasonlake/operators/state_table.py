@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonlake.operators.fs import LakeFS
 from seasonlake.operators.ledger import fold_keyed, keyed_events, state_from_folded
 from seasonlake.workspace import checkpoint_root
 
@@ -28,12 +29,6 @@ def _bucket(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("job_id"), F.lit(n_buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def merge_run_state(
     spark: SparkSession, state_path: str, events: DataFrame, n_buckets: int = DEFAULT_BUCKETS
 ) -> int:
@@ -44,7 +39,7 @@ def merge_run_state(
     if not touched:
         return 0
     parts = new.select(*_FOLDED)
-    if _exists(spark, state_path):
+    if LakeFS(spark).exists(state_path):
         old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched)).select(*_FOLDED)
         parts = old.unionByName(parts)
     merged = fold_keyed(parts).withColumn("bucket", _bucket(n_buckets)).checkpoint()
