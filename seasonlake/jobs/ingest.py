@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seasonlake.functions.keys import REGISTERED_DATASETS
 from seasonlake.operators.drift import schema_drift_report
@@ -173,9 +174,13 @@ def write_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     from seasonlake.operators.lake import write_partitions
 
     root = os.path.join(fresh_folder(spark, "write-partitions"), "bronze")
-    source = table_registry(tables_dir)["weekly_stats"]
-    write_partitions(scan_seasons(spark, source, None), root, "weekly_stats")
-    stored = read_dataset(spark, root, "weekly_stats")
+    rows = scan_seasons(spark, table_registry(tables_dir)["weekly_stats"], None)
+    write_partitions(rows, root, "weekly_stats")
+    # The schema just written is known, so reading back needs no per-season inference.
+    written = T.StructType(
+        [f for f in rows.schema.fields if f.name == "season"] + [f for f in rows.schema.fields if f.name != "season"]
+    )
+    stored = read_dataset(spark, root, "weekly_stats", schema=written)
     return stored.groupBy("season").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("player_id").alias("n_players")
     )
