@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from seasonlake.operators.fs import LakeFS
-from seasonlake.operators.ledger import fold_keyed, keyed_events, state_from_folded
+from seasonlake.operators.ledger import LEDGER_SCHEMA, fold_keyed, keyed_events, state_from_folded
 from seasonlake.workspace import checkpoint_root
 
 DEFAULT_BUCKETS = 16
@@ -29,6 +31,16 @@ def _bucket(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("job_id"), F.lit(n_buckets)).cast("int")
 
 
+def state_table_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the stored table: the folded record, its ordering keys and the bucket."""
+    folded = fold_keyed(keyed_events(spark.createDataFrame([], LEDGER_SCHEMA)))
+    return T.StructType(folded.schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
+
+
+def _stored(spark: SparkSession, state_path: str) -> DataFrame:
+    return spark.read.schema(state_table_schema(spark)).parquet(state_path)
+
+
 def merge_run_state(
     spark: SparkSession, state_path: str, events: DataFrame, n_buckets: int = DEFAULT_BUCKETS
 ) -> int:
@@ -40,7 +52,7 @@ def merge_run_state(
         return 0
     parts = new.select(*_FOLDED)
     if LakeFS(spark).exists(state_path):
-        old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched)).select(*_FOLDED)
+        old = _stored(spark, state_path).where(F.col("bucket").isin(touched)).select(*_FOLDED)
         parts = old.unionByName(parts)
     merged = fold_keyed(parts).withColumn("bucket", _bucket(n_buckets)).checkpoint()
     (
@@ -53,5 +65,7 @@ def merge_run_state(
 
 
 def read_run_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The stored table as run records (``job_id, status, ..., updated_at``)."""
-    return state_from_folded(spark.read.parquet(state_path))
+    """The stored table as run records (``job_id, status, ..., updated_at``); empty if nothing is stored."""
+    if not LakeFS(spark).exists(state_path):
+        return state_from_folded(spark.createDataFrame([], state_table_schema(spark)))
+    return state_from_folded(_stored(spark, state_path))
