@@ -69,3 +69,38 @@ def read_run_state(spark: SparkSession, state_path: str) -> DataFrame:
     if not LakeFS(spark).exists(state_path):
         return state_from_folded(spark.createDataFrame([], state_table_schema(spark)))
     return state_from_folded(_stored(spark, state_path))
+
+
+def repair_run_state(
+    spark: SparkSession, state_path: str, events: DataFrame, n_buckets: int = DEFAULT_BUCKETS
+) -> list[int]:
+    """Rewrite the buckets whose stored records differ from a fold of the whole ledger.
+
+    This heals a bucket lost when a merge was interrupted between removing a
+    bucket folder and moving its replacement into place, or any other drift.
+    Only differing buckets are rewritten; returns their numbers.
+    """
+    checkpoint_root(spark)
+    truth = fold_keyed(keyed_events(events)).withColumn("bucket", _bucket(n_buckets))
+    if LakeFS(spark).exists(state_path):
+        stored = _stored(spark, state_path)
+    else:
+        stored = spark.createDataFrame([], state_table_schema(spark))
+    a = truth.select("job_id", "bucket", F.struct("_last", "_put").alias("_rec"))
+    b = stored.select("job_id", "bucket", F.struct("_last", "_put").alias("_rec"))
+    differs = (
+        a.join(b, ["job_id", "bucket"], "full")
+        .where(~F.coalesce(a["_rec"].eqNullSafe(b["_rec"]), F.lit(False)))
+        .select("bucket")
+        .distinct()
+    )
+    buckets = sorted(r[0] for r in differs.collect())  # at most n_buckets values
+    if buckets:
+        fixed = truth.where(F.col("bucket").isin(buckets)).checkpoint()
+        (
+            fixed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(state_path)
+        )
+    return buckets

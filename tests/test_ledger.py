@@ -163,3 +163,20 @@ def test_status_answers_as_of_each_poll(spark):
         17: (403, None, None, None, None),
         18: (200, "failed", "orphan", 2_000, 2_000),
     }
+
+
+def test_repair_rebuilds_a_lost_bucket(spark, tmp_path):
+    import os
+    import shutil
+
+    from seasonlake.operators.state_table import repair_run_state
+
+    path = str(tmp_path / "state")
+    merge_run_state(spark, path, events(spark), n_buckets=4)
+    assert repair_run_state(spark, path, events(spark), n_buckets=4) == []
+    lost = sorted(n for n in os.listdir(path) if n.startswith("bucket="))[0]
+    # Stands for a merge interrupted after removing a bucket folder.
+    shutil.rmtree(os.path.join(path, lost))
+    assert states(read_run_state(spark, path)) != EXPECTED
+    assert repair_run_state(spark, path, events(spark), n_buckets=4) == [int(lost.split("=")[1])]
+    assert states(read_run_state(spark, path)) == EXPECTED
