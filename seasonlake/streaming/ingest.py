@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from seasonlake.operators.fs import LakeFS
 from seasonlake.operators.lake import season_path
 from seasonlake.operators.ledger import LEDGER_SCHEMA
-from seasonlake.operators.state_table import merge_run_state
+from seasonlake.operators.state_table import merge_run_state, repair_run_state
 from seasonlake.sources.registry import SEASON
 
 BATCH_FOLDER = "stream-{}-batch-{:012d}"
@@ -103,8 +104,20 @@ def start_run_state_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
+    repair_on_start: bool = True,
 ) -> StreamingQuery:
-    """Merge ledger events arriving in ``feed_dir`` into the run-state table at ``state_path``."""
+    """Merge ledger events arriving in ``feed_dir`` into the run-state table at ``state_path``.
+
+    With ``repair_on_start`` an existing table is first compared with a fold of
+    everything in the feed and any differing bucket is rewritten, which heals a
+    bucket lost by an interrupted merge. Merges keep the winning keys, so folding
+    events the stream has not reached yet changes nothing when it reaches them.
+    """
+    if repair_on_start and LakeFS(spark).exists(state_path):
+        reader = spark.read.schema(LEDGER_SCHEMA)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+        repair_run_state(spark, state_path, reader.parquet(feed_dir))
     events = _file_stream(spark, feed_dir, LEDGER_SCHEMA, file_glob, max_files_per_trigger)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
