@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from seasonlake.operators.lake import read_dataset
 from seasonlake.operators.ledger import LEDGER_SCHEMA
