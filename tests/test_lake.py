@@ -226,3 +226,18 @@ def test_write_without_adaptive_execution_spreads_a_large_season(spark, tmp_path
     files = [f for f in os.listdir(os.path.join(root, "ds", "season=2000")) if f.endswith(".parquet")]
     assert len(files) > 1
     assert counts(spark, root, "ds") == {2000: 400, 2001: 1}
+
+
+def test_source_that_cannot_open_is_a_load_error(spark, tmp_path):
+    from seasonlake.sources.registry import parquet_source
+
+    root = str(tmp_path / "bronze")
+    sources = {
+        "a": source(spark, "a", [(1997, "x", 1), (1999, "z", 3)]),
+        "b": parquet_source("b", str(tmp_path / "no-such-table.parquet")),
+    }
+    result = run_backfill(spark, sources, [1997, 1999], root, 2001)
+    outcomes = {(o.dataset, o.season): o.outcome for o in result.outcomes}
+    assert outcomes == {("a", 1997): "written", ("a", 1999): "written", ("b", 1997): "failed", ("b", 1999): "failed"}
+    assert result.status == "failed" and [e.split(":")[0] for e in result.errors] == ["b season=1997", "b season=1999"]
+    assert counts(spark, root, "a") == {1997: 1, 1999: 1}
