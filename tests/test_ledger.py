@@ -180,3 +180,45 @@ def test_repair_rebuilds_a_lost_bucket(spark, tmp_path):
     assert states(read_run_state(spark, path)) != EXPECTED
     assert repair_run_state(spark, path, events(spark), n_buckets=4) == [int(lost.split("=")[1])]
     assert states(read_run_state(spark, path)) == EXPECTED
+
+
+def test_run_link_matches(spark):
+    import datetime as dt
+
+    from seasonlake.operators.api import request_run_link
+
+    def at(sec):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=sec)
+
+    base = int((dt.datetime(2024, 1, 1) - dt.datetime(1970, 1, 1)).total_seconds())
+    # Made-up accepted calls and the runs they may have started.
+    calls = [
+        (1, at(0), '{"seasons": [2020, 2021]}'),
+        (2, at(119), '{"seasons": [2019, 2019]}'),
+        (3, at(500), '{"seasons": [2018]}'),
+        (4, at(700), '{"seasons": [2017]}'),
+        (5, at(900), '{"seasons": [2016]}'),
+    ]
+    requests = spark.createDataFrame(
+        [(i, t, "POST", None, "[admin]", None, b, "u") for i, t, b in calls],
+        "request_id bigint, received_at timestamp_ntz, method string, path_job_id string, "
+        "groups_claim string, groups_list array<string>, body string, caller_sub string",
+    )
+    puts = [
+        ("j1", [2020, 2021], base + 5),     # call 1, 5 s later
+        ("j1b", [2020, 2021], base + 3),    # call 1, closer: wins
+        ("j2", [2019, 2019], base + 121),   # call 2 by the seasons as sent, across a time bucket
+        ("j3", [2018], base + 500 + 121),   # too late for call 3
+        ("j4a", [2017], base + 710),        # call 4, tie on lag with j4b
+        ("j4b", [2017], base + 710),
+        ("j5", [2016], base + 899),         # before call 5
+    ]
+    rows = [(i + 1, j, "put", "running", "m", [], [], s, c, c) for i, (j, s, c) in enumerate(puts)]
+    got = {r.request_id: (r.job_id, r.lag_s, r.matched) for r in request_run_link(requests, events(spark, rows)).collect()}
+    assert got == {
+        1: ("j1b", 3, True),
+        2: ("j2", 2, True),
+        3: (None, None, False),
+        4: ("j4a", 10, True),
+        5: (None, None, False),
+    }
