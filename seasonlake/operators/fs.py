@@ -50,14 +50,18 @@ class LakeFS:
             return []
         return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
-    def season_dirs(self, dataset_path: str) -> dict[int, str]:
-        """``{season: folder name}`` of the ``season=<digits>`` folders of one dataset."""
-        found: dict[int, str] = {}
+    def season_dirs(self, dataset_path: str) -> list[tuple[int, str]]:
+        """``(season, folder name)`` of every ``season=<digits>`` folder of one dataset, by season.
+
+        Different names can hold the same season (``season=2019`` and
+        ``season=02019``); each is listed.
+        """
+        found = []
         for name in self.child_dirs(dataset_path):
             m = SEASON_DIR.fullmatch(name)
             if m:
-                found[int(m.group(1))] = name
-        return found
+                found.append((int(m.group(1)), name))
+        return sorted(found)
 
     def first_data_file(self, path: str) -> str | None:
         """Any visible data file below ``path`` (searched recursively), or None."""

@@ -138,7 +138,7 @@ def dataset_schema(spark: SparkSession, root: str, dataset: str, fs: LakeFS | No
         sample = fs.first_data_file(f"{path}/{name}")
         return None if sample is None else spark.read.parquet(sample).schema
 
-    names = [name for _, name in sorted(fs.season_dirs(path).items())]
+    names = [name for _, name in fs.season_dirs(path)]
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
         schemas = list(pool.map(season_schema, names))
     fields: dict[str, T.DataType] = {}
@@ -176,7 +176,7 @@ def read_dataset(
 
 def stored_seasons(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> list[int]:
     fs = fs or LakeFS(spark)
-    return sorted(fs.season_dirs(dataset_path(root, dataset)))
+    return sorted({season for season, _ in fs.season_dirs(dataset_path(root, dataset))})
 
 
 def stored_counts(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> DataFrame:
@@ -203,11 +203,11 @@ def purge_dataset(
     """
     path = dataset_path(root, dataset)
     removed = []
-    for season, name in sorted(fs.season_dirs(path).items()):
+    for season, name in fs.season_dirs(path):
         if season < current_season:
             fs.delete_dir(os.path.join(path, name))
             removed.append(season)
-    return removed
+    return sorted(set(removed))
 
 
 def purge_history(

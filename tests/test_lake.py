@@ -52,7 +52,7 @@ def test_null_seasons_are_refused(spark, tmp_path):
 
 def test_purge_keeps_current_future_and_unparsed(spark, tmp_path):
     root = tmp_path / "lake"
-    for rel in ["rosters/season=2000", "rosters/season=1999/week=3", "rosters/season=2001", "rosters/season=2024",
+    for rel in ["rosters/season=2000", "rosters/season=02000", "rosters/season=1999/week=3", "rosters/season=2001", "rosters/season=2024",
                 "rosters/season=abc", "rosters/preseason=1999", "rosters/old/season=1999", "other/season=1999"]:
         (root / rel).mkdir(parents=True)
         (root / rel / "p.parquet").write_text("x")
