@@ -104,3 +104,16 @@ def repair_run_state(
             .parquet(state_path)
         )
     return buckets
+
+
+def lookup_run(spark: SparkSession, state_path: str, job_id: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One run's record from the stored table, reading only the bucket that can hold it.
+
+    The bucket of ``job_id`` is a constant expression, so Spark prunes every
+    other bucket folder before reading; zero rows when the run is unknown.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(job_id)), F.lit(n_buckets)).cast("int")
+    table = _stored(spark, state_path) if LakeFS(spark).exists(state_path) else spark.createDataFrame(
+        [], state_table_schema(spark)
+    )
+    return state_from_folded(table.where((F.col("bucket") == bucket) & (F.col("job_id") == F.lit(job_id))))

@@ -222,3 +222,19 @@ def test_run_link_matches(spark):
         4: ("j4a", 10, True),
         5: (None, None, False),
     }
+
+
+def test_lookup_reads_one_bucket(spark, tmp_path):
+    from seasonlake.operators.state_table import lookup_run
+
+    path = str(tmp_path / "state")
+    merge_run_state(spark, path, events(spark), n_buckets=4)
+    for job in EXPECTED:
+        assert states(lookup_run(spark, path, job, n_buckets=4)) == {job: EXPECTED[job]}
+    assert lookup_run(spark, path, "missing", n_buckets=4).count() == 0
+    df = lookup_run(spark, path, "a", n_buckets=4)
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    import re
+
+    assert re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", plan)
+    assert "EqualTo(job_id,a)" in plan
