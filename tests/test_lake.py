@@ -241,3 +241,18 @@ def test_source_that_cannot_open_is_a_load_error(spark, tmp_path):
     assert outcomes == {("a", 1997): "written", ("a", 1999): "written", ("b", 1997): "failed", ("b", 1999): "failed"}
     assert result.status == "failed" and [e.split(":")[0] for e in result.errors] == ["b season=1997", "b season=1999"]
     assert counts(spark, root, "a") == {1997: 1, 1999: 1}
+
+
+def test_adaptive_execution_splits_a_large_season(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    big = spark.range(200_000).selectExpr("2000 AS season", "CAST(id AS STRING) AS name", "CAST(id AS INT) AS n")
+    small = frame(spark, [(2001, "x", 1)])
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        res = write_partitions(big.unionByName(small).repartition(8), root, "ds", [2000, 2001])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert res.per_season == {2000: 200_000, 2001: 1}
+    files = [f for f in os.listdir(os.path.join(root, "ds", "season=2000")) if f.endswith(".parquet")]
+    assert len(files) >= 4
