@@ -107,6 +107,11 @@ BODIES = [
     ('{"seasons": [' + ", ".join(str(y) for y in range(2009, 2024)) + "]}", None, list(range(2009, 2024))),
     ('{"seasons": [' + ", ".join(str(y) for y in range(2009, 2025)) + "]}", "too_many", None),
     ('{"seasons": ["x", 2030]}', "not_int", None),
+    ('{"seasons": [2020]} x', "invalid_json", None),
+    ('{"seasons": [2020]}{"a": 1}', "invalid_json", None),
+    ('{"seasons": [2020]}]', "invalid_json", None),
+    ('{"seasons": [2020], "n": "} x {\\" ]"}', None, [2020]),
+    ('{"seasons": [NaN]}', "invalid_json", None),
 ]
 
 
