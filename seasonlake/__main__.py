@@ -1,4 +1,4 @@
-"""Command line: run a backfill, a single-dataset load, the queue worker or the in-play stream.
+"""Command line: backfills, single-dataset loads, the queue worker, the in-play stream and lake reports.
 
     python -m seasonlake backfill --tables /data/feeds --root s3a://lake/bronze \\
         --ledger s3a://lake/_ledger --current-season 2027 --seasons 2019,2020,2021
