@@ -9,7 +9,10 @@ keys, so merging the same batch twice, or in different cuts, gives the same
 table as folding the whole ledger at once.
 
 The merged rows are checkpointed before the overwrite, which cuts their
-lineage from the files being replaced.
+lineage from the files being replaced. ``repair_run_state`` rewrites any
+bucket that differs from a fold of the whole ledger (for example one lost by
+an interrupted overwrite), and ``lookup_run`` answers a point lookup by
+reading only the bucket that can hold the job.
 """
 
 from __future__ import annotations
