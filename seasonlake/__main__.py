@@ -7,6 +7,7 @@
     python -m seasonlake in-play --feed /landing/injuries --root s3a://lake/bronze --dataset injuries \\
         --season 2026 --checkpoint s3a://lake/_checkpoints/injuries
     python -m seasonlake report inventory --root s3a://lake/bronze --bucket lake --out s3a://lake/_reports/inventory
+    python -m seasonlake status --ledger s3a://lake/_ledger --job-id 5f0c...   # or without --job-id: the latest run
 
 ``--tables`` is a folder with one Parquet table per source (see
 ``seasonlake.sources.registry.DEFAULT_TABLES``). The same file can be given
@@ -22,7 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from seasonlake.operators.ledger import Ledger
+from seasonlake.operators.ledger import Ledger, get_run, latest_run
 from seasonlake.operators.listing import lake_inventory, lake_listing, purge_plan, unmanaged_objects
 from seasonlake.plans.backfill import load_dataset, run_backfill
 from seasonlake.plans.queue import run_queued_backfills
@@ -65,6 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--glob")
     s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
 
+    st = sub.add_parser("status", help="the current record of one run, or of the latest run")
+    st.add_argument("--ledger", required=True)
+    st.add_argument("--job-id")
+
     r = sub.add_parser("report", help="inventory, purge plan or unmanaged objects of a lake folder")
     r.add_argument("kind", choices=["inventory", "purge-plan", "unmanaged"])
     r.add_argument("--root", required=True)
@@ -89,6 +94,11 @@ def main(argv: list[str] | None = None) -> int:
         got = load_dataset(spark, table_registry(args.tables)[args.dataset], args.seasons, args.root, args.dataset)
         print(json.dumps({str(s): {"n_rows": n, "error": e} for s, (n, e) in got.items()}))
         return 0 if all(e is None for _, e in got.values()) else 1
+    if args.command == "status":
+        events = Ledger(spark, args.ledger).events()
+        rows = (get_run(events, args.job_id) if args.job_id else latest_run(events)).collect()
+        print(json.dumps(rows[0].asDict() if rows else None))
+        return 0 if rows else 1
     if args.command == "report":
         listing = lake_listing(spark, args.root, args.bucket)
         if args.kind == "inventory":

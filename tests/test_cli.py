@@ -22,6 +22,12 @@ def test_backfill_load_and_drain(spark, data_dir, tmp_path, capsys):
     got = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert got["1990"] == {"n_rows": 0, "error": None} and got["2021"]["n_rows"] > 0
 
+    assert main(["status", "--ledger", ledger_path, "--job-id", out["job_id"]]) == 0
+    record = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert record["status"] == "success" and record["seasons"] == [2019, 2020]
+    assert main(["status", "--ledger", ledger_path, "--job-id", "nope"]) == 1
+    capsys.readouterr()
+
     ledger = Ledger(spark, ledger_path)
     ledger.record_start("queued-1", [2018], at=1_700_000_000)
     assert main(["drain", "--tables", data_dir, "--root", root, "--ledger", ledger_path]) == 0
