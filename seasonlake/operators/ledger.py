@@ -187,9 +187,10 @@ def run_history(events: DataFrame) -> DataFrame:
         "job_id",
         "status",
         epoch_utc_date(F.col("created_at")).alias("started_on"),
-        F.size(F.array_distinct("seasons")).cast("int").alias("n_seasons"),
-        F.size("written").cast("int").alias("n_written"),
-        F.size("errors").cast("int").alias("n_errors"),
+        # Sizes of null lists stay null whatever the session's ANSI setting.
+        F.when(F.col("seasons").isNotNull(), F.size(F.array_distinct("seasons"))).cast("int").alias("n_seasons"),
+        F.when(F.col("written").isNotNull(), F.size("written")).cast("int").alias("n_written"),
+        F.when(F.col("errors").isNotNull(), F.size("errors")).cast("int").alias("n_errors"),
         F.when(F.col("status") != "running", F.col("updated_at") - F.col("created_at"))
         .cast("bigint")
         .alias("duration_s"),
