@@ -53,7 +53,10 @@ def lake_listing(spark: SparkSession, root: str, bucket: str, layer: str = DEFAU
         F.lit(bucket).alias("bucket"),
         F.concat(F.lit(f"{layer}/"), F.expr("substring(path, {0})".format(len(prefix) + 1))).alias("key"),
         F.col("length").alias("size"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        # UTC wall time whatever the session time zone: epoch microseconds added to the epoch.
+        F.expr(
+            "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+        ).alias("last_modified"),
     )
 
 
