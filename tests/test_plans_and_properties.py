@@ -18,9 +18,17 @@ def plan_of(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+REPORTS = [
+    getattr(module, name)
+    for module in (lake, ledger, api)
+    for name in dir(module)
+    if name.endswith("_report") or name in ("backfill_status_check", "get_last_touched_run")
+]
+
+
 def test_reports_stay_in_the_jvm_and_aggregate_map_side(spark, data_dir):
-    for job in (ledger.run_state_report, ledger.partition_last_written_report, api.caller_audit_report,
-                api.backfill_status_check, lake.lake_inventory_report, lake.purge_plan_report):
+    assert len(REPORTS) >= 20
+    for job in REPORTS:
         plan = plan_of(job(spark, data_dir))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
     assert "partial_max_by" in plan_of(ledger.run_state_report(spark, data_dir))
