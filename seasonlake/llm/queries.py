@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonlake.llm import mixing, packing, quality, token_files
+from seasonlake.llm import html_text, mixing, packing, quality, token_counts, token_files, warc
 from seasonlake.llm.tokens import tokenizer_file
 from seasonlake.workspace import fresh_folder
 
@@ -36,3 +36,21 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place every document in training sequences of 2,048 tokens."""
     return packing.pack(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and read every record back."""
+    folder = fresh_folder(spark, "archives")
+    warc.write(table(spark, tables_dir, "pages"), folder)
+    found = warc.read(spark, folder, with_payload=False).where("damage IS NULL")
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(table(spark, tables_dir, "pages"))
+
+
+def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
