@@ -6,8 +6,9 @@ Each query is a function ``(spark, tables_dir) -> DataFrame``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seasonlake.llm import html_text, mixing, packing, quality, token_counts, token_files, warc
+from seasonlake.llm import html_text, mixing, neighbours, packing, quality, token_counts, token_files, warc
 from seasonlake.llm.tokens import tokenizer_file
 from seasonlake.workspace import fresh_folder
 
@@ -54,3 +55,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return neighbours.search(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
