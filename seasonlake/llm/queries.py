@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.llm import html_text, mixing, neighbours, packing, quality, token_counts, token_files, warc
+from seasonlake.llm import html_text, mixing, near_copies, neighbours, packing, passages, quality, token_counts, token_files, warc
 from seasonlake.llm.tokens import tokenizer_file
 from seasonlake.workspace import fresh_folder
 
@@ -60,3 +60,14 @@ def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     return neighbours.search(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents joined with all their near copies: word 4-grams alike by 85 percent."""
+    return near_copies.near_copies(table(spark, tables_dir, "documents"), near_copies.Alike(4, 85))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that earlier text holds."""
+    cut = passages.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", "n_words", "n_removed", "kept_sha256")
