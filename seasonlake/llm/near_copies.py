@@ -31,7 +31,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.llm.common import commonness, counter
@@ -142,9 +142,13 @@ def verified(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest doc_id linked with it, directly or not) of every document."""
+    """doc_id, n_shingles and component_id (the smallest doc_id linked with it, directly or not) of every document.
+
+    ``version`` (a hash of the text) and ``component`` (null for empty sets)
+    tell rows and components apart where ids repeat.
+    """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
     common = spark.sparkContext.broadcast(commonness(docs, lambda texts: np.concatenate([*gram_sets(texts, alike.n)])))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +161,8 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
                 asked.append(least)
                 grams.append(some.view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, grams)]), pa.int32()), pa.array(np.concatenate(grams) if grams else [], pa.int64()))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(asked, pa.int32()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "asked", "grams"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(asked, pa.int32()), lists, batch.column(2)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "asked", "grams", "version"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -167,7 +171,7 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
             sets = pa.array([g.astype("<u8").tobytes() for g in own], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(nodes, pa.int64()), sets], ["family", "n", "node", "found", "grams"])
 
-    folder, schema = fresh_folder(spark, "near-copies"), "doc_id long, n_shingles long, node long, asked int, grams array<long>"
+    folder, schema = fresh_folder(spark, "near-copies"), "doc_id long, n_shingles long, node long, asked int, grams array<long>, version long"
     docs.mapInArrow(described, schema).write.parquet(folder)
     known = spark.read.schema(schema).parquet(folder)
     classes = known.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
@@ -181,6 +185,18 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
     joined = components(verified(sets, alike.percent))
     firsts = classes.agg(F.min("doc_id").alias("first")).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = firsts.join(smallest, "component").select("node", "component_id")
-    labelled = known.select("doc_id", "n_shingles", "node").join(ids, "node", "left")
-    return labelled.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    ids = firsts.join(smallest, "component").select("node", "component", "component_id")
+    labelled = known.select("doc_id", "n_shingles", "node", "version").join(ids, "node", "left")
+    component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    return labelled.select("doc_id", "n_shingles", component_id, "version", "component")
+
+
+def one_of_each(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
+    """Only the first document of every group of near copies, equal rows included; texts without words all stay."""
+    found = near_copies(docs, alike)
+    firsts = found.groupBy(F.coalesce("component", F.xxhash64("doc_id", "version"))).agg(F.min(F.struct("doc_id", "version")).alias("first"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
+    same = F.col("id").eqNullSafe(F.col("first.doc_id")) & (rows["version"] == F.col("first.version"))
+    repeats = Window.partitionBy("id", "version").orderBy("id")
+    kept = rows.join(firsts.select("first"), same, "left_semi").withColumn("nth", F.row_number().over(repeats))
+    return kept.where("nth = 1").select("row.*")

@@ -267,3 +267,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     slim = keyed.withColumn("row", F.col("row").dropFields("text")) if len(docs.columns) > 1 else keyed
     schema = f"row {slim.schema['row'].dataType.simpleString()}, n_words long, n_removed long, text string, kept_sha256 string"
     return slim.join(by_document, ["id", "version"], "left").select("row", "text", "ranges").mapInArrow(cut, schema)
+
+
+def keep_first_passages(docs: DataFrame) -> DataFrame:
+    """The documents without repeated passages, in their own columns; those with nothing left go."""
+    cut = without_repeats(docs).where("n_removed < n_words OR n_words = 0")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -64,7 +64,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents joined with all their near copies: word 4-grams alike by 85 percent."""
-    return near_copies.near_copies(table(spark, tables_dir, "documents"), near_copies.Alike(4, 85))
+    return near_copies.near_copies(table(spark, tables_dir, "documents"), near_copies.Alike(4, 85)).select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
