@@ -1,4 +1,8 @@
-"""Which phrases are common in a corpus, estimated by counters of a fixed number over all documents."""
+"""Which phrases are common in a corpus, and which occur more than once, in tables of fixed size over all documents.
+
+Both are safe to act on: a phrase taken for more common than it is only costs
+time, and one that occurs twice is never taken for one that doesn't.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seasonlake.llm.word_hashes import portions
 
 #: Counters, each for the phrases with so many equal first bits; 4 bytes each while counting, 1 when sent to tasks.
 COUNTER_BITS = 20
+#: The table of repeated phrases has 2 to this power bits: 4 MB.
+TABLE_BITS = 25
+#: Parts in which tables are put together.
 RANGES = 64
 
 
@@ -41,3 +49,35 @@ def commonness(docs: DataFrame, grams_of: Callable[[pa.StringArray], np.ndarray]
     rows = docs.select("text").mapInArrow(counted, schema).repartition("range").mapInArrow(summed, schema).collect()  # RANGES rows
     counts = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(rows)]) if rows else np.zeros(1 << COUNTER_BITS)
     return np.log2(counts / max(counts.mean(), 1) + 1).round().astype(np.uint8)
+
+
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def repeated_table(hashes: DataFrame) -> np.ndarray:
+    """A packed bit for each place of the table: whether a hash there occurs in more than one row."""
+    width = (1 << TABLE_BITS) // RANGES
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables: dict[int, np.ndarray] = {}
+        for batch in batches:
+            place = _place(batch.column(0).to_numpy().view(np.uint64))
+            for k in np.unique(place // width).tolist():
+                tables.setdefault(k, np.zeros(width, bool))[place[place // width == k] % width] = True
+        for k, bits in tables.items():
+            yield pa.RecordBatch.from_pydict({"range": pa.array([k], pa.int32()), "bits": [np.packbits(bits).tobytes()]})
+
+    hash_ = hashes.columns[0]
+    found = hashes.groupBy(hash_).agg(F.count("*").alias("n")).where("n > 1").select(hash_)
+    ranges = found.repartition(F.shiftrightunsigned(hash_, 65 - RANGES.bit_length())).mapInArrow(marked, "range int, bits binary")
+    table = np.zeros((RANGES, width // 8), np.uint8)
+    for row in ranges.collect():  # RANGES rows
+        table[row["range"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
+def may_repeat(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether each hash may occur more than once; a few that don't pass too, more as the table fills."""
+    place = _place(hashes)
+    return ((table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)

@@ -47,7 +47,7 @@ def runs(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
 
 
 class Forest:
-    """Union of sets: keeps just the links that join two parts, so a group gives fewer links than it has members."""
+    """Connected parts of a group; each is named by its first member."""
 
     def __init__(self, n: int) -> None:
         self.parent = list(range(n))
@@ -58,11 +58,9 @@ class Forest:
             i = self.parent[i]
         return i
 
-    def join(self, i: int, j: int) -> bool:
-        """Whether the two were apart until now."""
+    def join(self, i: int, j: int) -> None:
         i, j = self.root(i), self.root(j)
         self.parent[max(i, j)] = min(i, j)
-        return i != j
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -72,9 +70,9 @@ def components(links: DataFrame) -> DataFrame:
     of that label, so the number of rounds grows with the logarithm of the
     longest chain. Rounds are cut by checkpoints in the session's shared folder.
     """
-    links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    both = links.union(links.select("b", "a")).toDF("node", "other").checkpoint()
-    labels = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")).checkpoint()
+    links = links.where("a <> b").distinct().checkpoint()
+    both = links.union(links.select("b", "a")).toDF("node", "other")
+    labels = both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("label")).checkpoint()
     while True:
         around = both.join(labels.toDF("other", "near"), "other").groupBy("node").agg(F.min("near").alias("near"))
         lower = labels.join(around, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))

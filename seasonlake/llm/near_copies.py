@@ -7,7 +7,8 @@ n-grams would find many candidates, so the more of them a document has, the
 longer its prefix and the more shared n-grams are asked before it is verified.
 
 1. Documents with equal sets form a class; from here on a class is one row.
-2. Prefixes are spread by n-gram. N-grams that only one class has are dropped.
+2. Prefixes are spread by n-gram. N-grams that only one class has are dropped,
+   and of those that the same classes have, one stands for all.
 3. Classes that share enough of their prefixes are candidates. Each n-gram
    reports only links that connect its candidates, never all their pairs.
 4. Connected candidates form a family. All pairs of a family are verified on
@@ -34,16 +35,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonlake.llm.common import commonness, counter
+from seasonlake.llm.common import commonness, counter, may_repeat, repeated_table
 from seasonlake.llm.groups import Forest, components, paired_blocks, runs
 from seasonlake.llm.word_hashes import phrases, portions, whole, word_hashes
 from seasonlake.workspace import fresh_folder
 
-#: N-grams that a prefix may be longer than the shortest that suffices.
-MOST_EXTRA = 15
 #: Rows of an n-gram, and full sets of a family, that a block may hold.
 PREFIX_BLOCK = 2000
-SET_BLOCK = 400
+SET_BLOCK = 1000
 
 
 class Alike(NamedTuple):
@@ -62,64 +61,75 @@ def gram_sets(texts: pa.StringArray, n: int) -> Iterator[np.ndarray]:
 
 
 def prefix(grams: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The n-grams to spread, and how many of them a similar document must share."""
+    """The n-grams to spread, and how many of them a similar document must share.
+
+    Half as many again as the least that suffices, twice as many where they are common.
+    """
     needed = -(-len(grams) * percent // 100)
     level = common[counter(grams)]
     order = np.lexsort((grams, level))
     shortest = len(grams) - needed + 1
     cost = int(np.maximum(level[order[:shortest]].astype(int) - 1, 0).sum())
-    extra = min(MOST_EXTRA, needed - 1, 2 + cost if cost else 2)
+    extra = min(needed - 1, 2 + shortest // 2 + min(cost, shortest // 2))
     return grams[order[: shortest + extra]], 1 + extra
 
 
-def _links_of(counts: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, int]]:
-    forest = Forest(len(asked))
+def _links_of(counts: np.ndarray, asked: np.ndarray | int) -> Iterator[tuple[int, int]]:
+    """A link from the first member of each connected part to every other one."""
+    forest = Forest(len(counts))
     for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(counts >= asked, 1)))):
-        if forest.join(i, j):
-            yield i, j
-
-
-def shared(lists: list[np.ndarray]) -> np.ndarray:
-    """How many elements each two of some sets have in common."""
-    sizes = [len(x) for x in lists]
-    _, column, seen = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    row, useful = np.repeat(np.arange(len(lists)), sizes), seen[column] > 1
+        forest.join(i, j)
+    for i in range(len(counts)):
+        if (first := forest.root(i)) != i:
+            yield first, i
+
+
+def shared(lists: list[np.ndarray], weights: list[np.ndarray] | None = None) -> np.ndarray:
+    """How many elements each two of some sets have in common; an element counts by its weight."""
+    found, column, seen = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    weight = np.ones(len(found), np.float32)
+    if weights:
+        weight[column] = np.concatenate(weights)
+    row, useful = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), seen[column] > 1
     row, column = row[useful], column[useful]
     total, order = np.zeros((len(lists), len(lists)), np.float32), np.argsort(column, kind="stable")
-    row, column = row[order], np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1
+    row, column, weight = row[order], np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1, weight[seen > 1]
     width = 4096
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    for at in range(0, len(weight), width):
         a, b = np.searchsorted(column, (at, at + width))
-        held = np.zeros((len(lists), min(width, int(column[b - 1]) - at + 1)), np.float32)
+        held = np.zeros((len(lists), min(width, len(weight) - at)), np.float32)
         held[row[a:b], column[a:b] - at] = 1
-        total += held @ held.T
+        total += (held * weight[at : at + width]) @ held.T
     return total
 
 
 def candidates(prefixes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all classes whose prefixes (node, asked, grams) share enough n-grams."""
     spread = prefixes.select("node", F.explode("grams").alias("gram"))
-    kept = spread.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    useful = spread.join(kept, "gram")
-    lists = useful.groupBy("node").agg(F.collect_list("gram").alias("grams"))
-    rows = paired_blocks(useful.join(prefixes.select("node", "asked"), "node").join(lists, "node"), "gram", "n", "node", PREFIX_BLOCK)
+    alike = ["n", "members"]
+    held_by = spread.groupBy("gram").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
+    useful = spread.join(held_by.groupBy(alike).agg(F.min("gram").alias("gram"), F.count("*").alias("weight")), "gram")
+    lists = useful.groupBy("node").agg(F.collect_list("gram").alias("grams"), F.collect_list(F.col("weight").cast("int")).alias("weights"))
+    of_node = prefixes.select("node", "asked").join(lists, "node")
+    rows = paired_blocks(useful.select("gram", "node", "n").join(of_node, "node"), "gram", "n", "node", PREFIX_BLOCK)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
         for group in runs(batches, 2):
             nodes, asked = group["node"].to_numpy(), group["asked"].to_numpy()
-            lists = [np.asarray(x) for x in group["grams"].to_numpy()]
+            lists, weights = ([np.asarray(x) for x in group[c].to_numpy()] for c in ("grams", "weights"))
             if len(nodes) == 2:
-                some = [(0, 1)] if len(set(lists[0].tolist()).intersection(lists[1].tolist())) >= asked.min() else []
+                first = dict(zip(lists[0].tolist(), weights[0].tolist()))
+                some = [(0, 1)] if sum(first.get(g, 0) for g in lists[1].tolist()) >= asked.min() else []
             else:
-                some = _links_of(shared(lists), np.minimum.outer(asked, asked))
+                some = _links_of(shared(lists, weights), np.minimum.outer(asked, asked))
             found.update((int(nodes[i]), int(nodes[j])) for i, j in some)
             if len(found) > 100_000:
                 yield _pairs(found)
                 found.clear()
         yield _pairs(found)
 
-    keyed = rows.select("gram", "block", "node", "asked", "grams").repartition("gram", "block").sortWithinPartitions("gram", "block")
+    keyed = rows.select("gram", "block", "node", "asked", "grams", "weights").repartition("gram", "block").sortWithinPartitions("gram", "block", "node")
     return keyed.mapInArrow(linked, "a long, b long")
 
 
@@ -135,10 +145,10 @@ def verified(sets: DataFrame, percent: int) -> DataFrame:
             nodes, lists = group["node"].to_numpy(), [np.frombuffer(g.as_py(), "<u8") for g in group["grams"]]
             sizes, common = np.array([len(x) for x in lists]), shared(lists).astype(np.int64)
             alike = common * (100 + percent) - percent * np.add.outer(sizes, sizes)  # 100 * shared >= percent * (all)
-            yield _pairs({(int(nodes[i]), int(nodes[j])) for i, j in _links_of(alike, np.zeros((len(nodes), len(nodes))))})
+            yield _pairs({(int(nodes[i]), int(nodes[j])) for i, j in _links_of(alike, 0)})
 
     rows = paired_blocks(sets, "family", "n", "node", SET_BLOCK).select("family", "block", "node", "grams")
-    return rows.repartition("family", "block").sortWithinPartitions("family", "block").mapInArrow(linked, "a long, b long")
+    return rows.repartition("family", "block").sortWithinPartitions("family", "block", "node").mapInArrow(linked, "a long, b long")
 
 
 def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
@@ -174,8 +184,19 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
     folder, schema = fresh_folder(spark, "near-copies"), "doc_id long, n_shingles long, node long, asked int, grams array<long>, version long"
     docs.mapInArrow(described, schema).write.parquet(folder)
     known = spark.read.schema(schema).parquet(folder)
-    classes = known.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
-    prefixes = classes.agg(F.min("doc_id").alias("first"), F.first("asked").alias("asked"), F.first("grams").alias("grams"))
+    linkable = known.where("node IS NOT NULL AND doc_id IS NOT NULL")
+    classes = linkable.groupBy("node")
+    repeated = spark.sparkContext.broadcast(repeated_table(linkable.select(F.explode("grams").alias("gram"))))
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [np.asarray(g)[may_repeat(np.asarray(g).view(np.uint64), repeated.value)] for g in batch["grams"].to_numpy(zero_copy_only=False)]
+            some = pa.array([i for i, g in enumerate(grams) if len(g)], pa.int64())
+            lists = pa.array([g for g in grams if len(g)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["node"].take(some), batch["asked"].take(some), lists], ["node", "asked", "grams"])
+
+    thin = linkable.select("node", "asked", "grams").mapInArrow(thinned, "node long, asked int, grams array<long>")
+    prefixes = thin.groupBy("node").agg(F.first("asked").alias("asked"), F.first("grams").alias("grams"))
     families = components(candidates(prefixes))
     members = families.join(families.groupBy("component").agg(F.count("*").alias("n")), "component").join(
         classes.agg(F.min("doc_id").alias("doc_id")), "node"

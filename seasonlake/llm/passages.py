@@ -33,16 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.llm.columns import WORD
-from seasonlake.llm.common import commonness, counter
+from seasonlake.llm.common import commonness, counter, may_repeat, repeated_table
 from seasonlake.llm.fm_index import SEPARATOR, FMIndex
 from seasonlake.llm.word_hashes import PHRASE_STEP, phrases, portions, powers, scrambled, word_hashes
 
 WINDOW = 20
 #: Words in an anchor.
 ANCHOR = 5
-#: Bits in the table of repeated anchors: 16 MB.
-TABLE_BITS = 27
-RANGES = 64
 #: Words in one index, about; segments with the same anchor stay together.
 SHARD_WORDS = 1_000_000
 
@@ -82,34 +79,12 @@ def segments(texts: pa.StringArray, common: np.ndarray) -> Segments:
     return Segments(text[first], first - bounds[text[first]], last - first, grams[chosen[first]], first, words)
 
 
-def table_place(anchors: np.ndarray) -> np.ndarray:
-    return (anchors >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
-def repeated_anchors(docs: DataFrame, common) -> np.ndarray:
-    """A packed bit for each place of the table: whether an anchor there occurs more than once."""
-
+def anchors_of(docs: DataFrame, common) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             yield pa.RecordBatch.from_pydict({"anchor": segments(batch["text"], common.value).anchor.view(np.int64)})
 
-    width = (1 << TABLE_BITS) // RANGES
-
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[int, np.ndarray] = {}
-        for batch in batches:
-            place = table_place(batch.column(0).to_numpy().view(np.uint64))
-            for k in np.unique(place // width).tolist():
-                tables.setdefault(k, np.zeros(width, bool))[place[place // width == k] % width] = True
-        for k, bits in tables.items():
-            yield pa.RecordBatch.from_pydict({"range": pa.array([k], pa.int32()), "bits": [np.packbits(bits).tobytes()]})
-
-    found = docs.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    ranges = found.repartition(F.shiftrightunsigned("anchor", 65 - RANGES.bit_length()))
-    table = np.zeros((RANGES, width // 8), np.uint8)
-    for row in ranges.mapInArrow(marked, "range int, bits binary").collect():  # RANGES rows
-        table[row["range"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.ravel()
+    return docs.select("text").mapInArrow(anchors, "anchor long")
 
 
 def later_windows(words: list[np.ndarray], doc: np.ndarray, start: np.ndarray, index: FMIndex, text: np.ndarray) -> list[np.ndarray]:
@@ -148,7 +123,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Word ranges (id, version, low, high) to remove, for documents (id, version, text) in the order of id and version."""
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(commonness(docs, lambda texts: phrases(word_hashes(texts)[0], ANCHOR)))
-    table = spark.sparkContext.broadcast(repeated_anchors(docs, common))
+    repeated = spark.sparkContext.broadcast(repeated_table(anchors_of(docs, common)))
 
     def found(with_words: bool) -> DataFrame:
         """Segments whose anchor repeats."""
@@ -157,8 +132,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             factors = powers(PHRASE_STEP, 2 * WINDOW + 1)
             for batch in portions(batches):
                 s = segments(batch["text"], common.value)
-                place = table_place(s.anchor)
-                use = np.flatnonzero((table.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1)
+                use = np.flatnonzero(may_repeat(s.anchor, repeated.value))
                 if not len(use):
                     continue
                 sizes = s.windows[use] + WINDOW - 1

@@ -123,6 +123,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def keep_clean(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines; the columns stay as they were."""
-    judged = docs.select(F.struct("*").alias("row"), quality(F.col("text")).alias("q")).where("q.kept")
+    # exploding the one verdict keeps the filter from working it out a second time
+    judged = docs.select(F.struct("*").alias("row"), F.explode(F.array(quality(F.col("text")))).alias("q")).where("q.kept")
     changed = {"text": F.col("q.clean_text"), "n_chars": F.length("q.clean_text").cast("long")}
     return judged.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
