@@ -17,8 +17,8 @@ from seasonlake.llm.word_hashes import portions
 
 #: Counters, each for the phrases with so many equal first bits; 4 bytes each while counting, 1 when sent to tasks.
 COUNTER_BITS = 20
-#: The table of repeated phrases has 2 to this power bits: 4 MB.
-TABLE_BITS = 25
+#: The table of repeated phrases has 2 to this power bits: 16 MB.
+TABLE_BITS = 27
 #: Parts in which tables are put together.
 RANGES = 64
 
@@ -56,7 +56,13 @@ def _place(hashes: np.ndarray) -> np.ndarray:
 
 
 def repeated_table(hashes: DataFrame) -> np.ndarray:
-    """A packed bit for each place of the table: whether a hash there occurs in more than one row."""
+    """A table that marks the hashes found in more than one row."""
+    hash_ = hashes.columns[0]
+    return bit_table(hashes.groupBy(hash_).agg(F.count("*").alias("n")).where("n > 1").select(hash_))
+
+
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A packed bit for each place of the table: whether any of the hashes falls there."""
     width = (1 << TABLE_BITS) // RANGES
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,16 +74,14 @@ def repeated_table(hashes: DataFrame) -> np.ndarray:
         for k, bits in tables.items():
             yield pa.RecordBatch.from_pydict({"range": pa.array([k], pa.int32()), "bits": [np.packbits(bits).tobytes()]})
 
-    hash_ = hashes.columns[0]
-    found = hashes.groupBy(hash_).agg(F.count("*").alias("n")).where("n > 1").select(hash_)
-    ranges = found.repartition(F.shiftrightunsigned(hash_, 65 - RANGES.bit_length())).mapInArrow(marked, "range int, bits binary")
+    ranges = hashes.repartition(F.shiftrightunsigned(hashes.columns[0], 65 - RANGES.bit_length())).mapInArrow(marked, "range int, bits binary")
     table = np.zeros((RANGES, width // 8), np.uint8)
     for row in ranges.collect():  # RANGES rows
         table[row["range"]] = np.frombuffer(row["bits"], np.uint8)
     return table.ravel()
 
 
-def may_repeat(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Whether each hash may occur more than once; a few that don't pass too, more as the table fills."""
+def marked_in(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether each hash may be one that the table marks; a few others pass too, more as the table fills."""
     place = _place(hashes)
     return ((table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)

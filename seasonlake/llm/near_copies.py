@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonlake.llm.common import commonness, counter, may_repeat, repeated_table
+from seasonlake.llm.common import bit_table, commonness, counter, marked_in, repeated_table
 from seasonlake.llm.groups import Forest, components, paired_blocks, runs
 from seasonlake.llm.word_hashes import phrases, portions, whole, word_hashes
 from seasonlake.workspace import fresh_folder
@@ -105,12 +105,12 @@ def shared(lists: list[np.ndarray], weights: list[np.ndarray] | None = None) ->
 
 def candidates(prefixes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all classes whose prefixes (node, asked, grams) share enough n-grams."""
-    spread = prefixes.select("node", F.explode("grams").alias("gram"))
+    spread = prefixes.select("node", "asked", F.explode("grams").alias("gram"))
     alike = ["n", "members"]
     held_by = spread.groupBy("gram").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
     useful = spread.join(held_by.groupBy(alike).agg(F.min("gram").alias("gram"), F.count("*").alias("weight")), "gram")
-    lists = useful.groupBy("node").agg(F.collect_list("gram").alias("grams"), F.collect_list(F.col("weight").cast("int")).alias("weights"))
-    of_node = prefixes.select("node", "asked").join(lists, "node")
+    weights = F.collect_list(F.col("weight").cast("int")).alias("weights")
+    of_node = useful.groupBy("node").agg(F.first("asked").alias("asked"), F.collect_list("gram").alias("grams"), weights)
     rows = paired_blocks(useful.select("gram", "node", "n").join(of_node, "node"), "gram", "n", "node", PREFIX_BLOCK)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +190,7 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [np.asarray(g)[may_repeat(np.asarray(g).view(np.uint64), repeated.value)] for g in batch["grams"].to_numpy(zero_copy_only=False)]
+            grams = [np.asarray(g)[marked_in(np.asarray(g).view(np.uint64), repeated.value)] for g in batch["grams"].to_numpy(zero_copy_only=False)]
             some = pa.array([i for i, g in enumerate(grams) if len(g)], pa.int64())
             lists = pa.array([g for g in grams if len(g)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["node"].take(some), batch["asked"].take(some), lists], ["node", "asked", "grams"])
@@ -201,8 +201,16 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
     members = families.join(families.groupBy("component").agg(F.count("*").alias("n")), "component").join(
         classes.agg(F.min("doc_id").alias("doc_id")), "node"
     )
-    texts = members.join(docs, "doc_id").select(F.col("component").alias("family"), "n", "node", "text")
-    sets = texts.mapInArrow(full_sets, "family long, n long, node long, found long, grams binary").where("node = found").dropDuplicates(["family", "node"])
+    wanted = spark.sparkContext.broadcast(bit_table(members.select(F.xxhash64("doc_id"))))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked_in(batch["place"].to_numpy().view(np.uint64), wanted.value))).select(["doc_id", "text"])
+
+    # most documents have no candidates; their texts needn't travel
+    read = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place")).mapInArrow(likely, "doc_id long, text string")
+    texts = members.join(read, "doc_id").select(F.col("component").alias("family"), "n", "node", "text")
+    sets = texts.mapInArrow(full_sets, "family long, n long, node long, found long, grams binary").where("node = found")
     joined = components(verified(sets, alike.percent))
     firsts = classes.agg(F.min("doc_id").alias("first")).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))

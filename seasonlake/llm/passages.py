@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonlake.llm.columns import WORD
-from seasonlake.llm.common import commonness, counter, may_repeat, repeated_table
+from seasonlake.llm.common import commonness, counter, marked_in, repeated_table
 from seasonlake.llm.fm_index import SEPARATOR, FMIndex
 from seasonlake.llm.word_hashes import PHRASE_STEP, phrases, portions, powers, scrambled, word_hashes
 
@@ -132,7 +132,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             factors = powers(PHRASE_STEP, 2 * WINDOW + 1)
             for batch in portions(batches):
                 s = segments(batch["text"], common.value)
-                use = np.flatnonzero(may_repeat(s.anchor, repeated.value))
+                use = np.flatnonzero(marked_in(s.anchor, repeated.value))
                 if not len(use):
                     continue
                 sizes = s.windows[use] + WINDOW - 1
