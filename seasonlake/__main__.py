@@ -110,7 +110,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             report.write.mode("overwrite").parquet(args.out)
         else:
-            report.orderBy(*report.columns[:3]).show(200, truncate=False)
+            report.orderBy(*report.columns[:3]).show(max(report.count(), 1), truncate=False)
         return 0
     if args.command == "drain":
         results = run_queued_backfills(spark, Ledger(spark, args.ledger), table_registry(args.tables), args.root)

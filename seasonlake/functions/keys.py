@@ -79,7 +79,7 @@ def written_entry_parts(
     file name, or by nothing. With ``require_slash`` only the first form
     parses, as for object keys.
     """
-    tail = "/" if require_slash else "(?:/|$)"
+    tail = "/" if require_slash else r"(?:/|\z)"
     pattern = f"^{re.escape(layer)}/({_alternation(datasets)})/season=([0-9]+){tail}"
     dataset = F.regexp_extract(entry, pattern, 1)
     season = _digits_to_int(F.regexp_extract(entry, pattern, 2))

@@ -30,7 +30,7 @@ from seasonlake.sources.registry import DEFAULT_TABLES, scan_seasons, table_regi
 from seasonlake.sources.seasons import completed_seasons, partition_counts, source_season_coverage
 from seasonlake.sources.seasons import season_counts as count_by_season
 from seasonlake.streaming.ingest import start_in_play_stream
-from seasonlake.workspace import fresh_folder
+from seasonlake.workspace import fresh_folder, table_pattern
 
 # The season in progress; every earlier season is complete.
 CURRENT_SEASON = 2027
@@ -283,10 +283,11 @@ def _in_play_stream(spark: SparkSession, tables_dir: str, dataset: str) -> DataF
     table = DEFAULT_TABLES[dataset]
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
         q = start_in_play_stream(
-            spark, tables_dir, root, dataset, IN_PLAY, os.path.join(base, "checkpoint"), file_glob=f"{table}.parquet"
+            spark, table_pattern(tables_dir, table), root, dataset, IN_PLAY, os.path.join(base, "checkpoint")
         )
         q.awaitTermination()
-    return read_dataset(spark, root, dataset).where(F.col("season") == IN_PLAY)
+    feed = spark.read.parquet(f"{tables_dir}/{table}.parquet").schema
+    return read_dataset(spark, root, dataset, feed).where(F.col("season") == IN_PLAY)
 
 
 MIDSEASON_INJURIES_STREAM_SQL = f"SELECT * FROM injuries WHERE season = {IN_PLAY}"

@@ -16,7 +16,7 @@ from seasonlake.operators import ledger as L
 from seasonlake.operators.state_table import read_run_state
 from seasonlake.plans.queue import queued_runs
 from seasonlake.streaming.ingest import start_run_state_stream
-from seasonlake.workspace import fresh_folder
+from seasonlake.workspace import fresh_folder, table_pattern
 
 # A run counts as stuck when still running this many seconds after it started.
 STALE_AFTER_S = 86_400
@@ -161,7 +161,7 @@ def run_state_stream_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = os.path.join(base, "state")
     for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
         q = start_run_state_stream(
-            spark, tables_dir, state, os.path.join(base, "checkpoint"), file_glob="job_events.parquet"
+            spark, table_pattern(tables_dir, "job_events"), state, os.path.join(base, "checkpoint")
         )
         q.awaitTermination()
     return read_run_state(spark, state)

@@ -76,7 +76,8 @@ class LakeFS:
                 return status.getPath().toString()
         return None
 
-    def delete_dir(self, path: str) -> bool:
-        """Remove one folder and everything below it."""
+    def delete_dir(self, path: str) -> None:
+        """Remove one folder and everything below it; a refused delete is an error, a missing folder isn't."""
         fs, p = self._resolve(path)
-        return bool(fs.delete(p, True))
+        if not fs.delete(p, True) and fs.exists(p):
+            raise OSError(f"{path} could not be deleted")

@@ -133,14 +133,16 @@ def dataset_schema(spark: SparkSession, root: str, dataset: str, fs: LakeFS | No
     fs = fs or LakeFS(spark)
     path = dataset_path(root, dataset)
 
-    def season_schema(name: str) -> T.StructType | None:
-        # Each season is written by one job with one schema; one footer per season is enough.
+    def written_schema(name: str) -> T.StructType | None:
+        # Each write has one schema, so one footer of each is enough.
         sample = fs.first_data_file(f"{path}/{name}")
         return None if sample is None else spark.read.parquet(sample).schema
 
-    names = [name for _, name in fs.season_dirs(path)]
+    # A season's own files are one write; every folder that a stream added inside it is another.
+    seasons = [name for _, name in fs.season_dirs(path)]
+    names = [part for name in seasons for part in (name, *(f"{name}/{d}" for d in sorted(fs.child_dirs(f"{path}/{name}"))))]
     with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
-        schemas = list(pool.map(season_schema, names))
+        schemas = list(pool.map(written_schema, names))
     fields: dict[str, T.DataType] = {}
     for schema in schemas:
         for f in schema.fields if schema is not None else []:

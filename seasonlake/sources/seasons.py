@@ -52,14 +52,14 @@ def validate_seasons(
     integers, none at or after ``current_season``. Raises ``ValueError``.
     """
     if not isinstance(seasons, (list, tuple)) or not seasons:
-        raise ValueError("seasons must be a non-empty list of ints")
+        raise ValueError("name at least one season, as a list")
     if len(seasons) > max_seasons:
-        raise ValueError(f"seasons cannot hold more than {max_seasons} entries")
+        raise ValueError(f"more than {max_seasons} seasons asked for: {len(seasons)}")
     if any(isinstance(s, bool) or not isinstance(s, int) for s in seasons):
-        raise ValueError("seasons must be a non-empty list of ints")
+        raise ValueError("every season must be a whole number")
     if any(s >= current_season for s in seasons):
         raise ValueError(
-            f"seasons cannot include {current_season} or later - that season isn't complete yet"
+            f"only seasons before {current_season} are over and can be loaded"
         )
     return list(dict.fromkeys(seasons))
 

@@ -44,3 +44,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for one run of one job, under the shared checkpoint root."""
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
     return os.path.join(checkpoint_root(spark), "seasonlake-runs", name)
+
+
+def table_pattern(tables_dir: str, table: str) -> str:
+    """A table's path for a file stream: as a pattern it fits a single file as well as a folder of part files."""
+    return f"{tables_dir}/{table}.parque[t]"
