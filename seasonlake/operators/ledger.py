@@ -247,11 +247,15 @@ def run_errors(events: DataFrame, datasets: Sequence[str] = REGISTERED_DATASETS)
 def _written_partitions(
     events: DataFrame, datasets: Sequence[str], require_slash: bool
 ) -> DataFrame:
-    state = run_state(events).select("job_id", "updated_at", F.explode("written").alias("entry"))
-    dataset, season = written_entry_parts(F.col("entry"), datasets, require_slash=require_slash)
-    return state.select("job_id", "updated_at", dataset.alias("dataset"), season.alias("season")).where(
-        F.col("season").isNotNull()
-    )
+    """``job_id, updated_at, dataset, season``, once for each partition that a run wrote."""
+
+    def parts(entry: F.Column) -> F.Column:
+        dataset, season = written_entry_parts(entry, datasets, require_slash=require_slash)
+        return F.struct(dataset.alias("dataset"), season.alias("season"))
+
+    partitions = F.array_distinct(F.transform("written", parts))
+    written = run_state(events).select("job_id", "updated_at", F.inline(partitions))
+    return written.where(F.col("season").isNotNull())
 
 
 def partition_last_written(events: DataFrame, datasets: Sequence[str] = REGISTERED_DATASETS) -> DataFrame:
@@ -260,7 +264,7 @@ def partition_last_written(events: DataFrame, datasets: Sequence[str] = REGISTER
     return (
         _written_partitions(events, datasets, require_slash=False)
         .groupBy("dataset", "season")
-        .agg(last.alias("_last"), F.count_distinct("job_id").alias("n_runs"))
+        .agg(last.alias("_last"), F.count("job_id").alias("n_runs"))
         .select(
             "dataset",
             "season",

@@ -60,6 +60,11 @@ def lake_listing(spark: SparkSession, root: str, bucket: str, layer: str = DEFAU
     )
 
 
+def in_layer(listing: DataFrame, layer: str = DEFAULT_LAYER) -> DataFrame:
+    """Only the objects of one layer; the scan of the listing takes this filter."""
+    return listing.where(F.col("key").startswith(f"{layer}/"))
+
+
 def with_partition(
     listing: DataFrame, datasets: Sequence[str] = REGISTERED_DATASETS, layer: str = DEFAULT_LAYER
 ) -> DataFrame:
@@ -75,7 +80,7 @@ def list_partitions(
 ) -> DataFrame:
     """Objects of the registered datasets with their dataset and parsed season (null if none)."""
     return (
-        with_partition(listing, datasets, layer)
+        with_partition(in_layer(listing, layer), datasets, layer)
         .where(F.col("dataset").isNotNull())
         .select("bucket", "key", "dataset", "season", "size")
     )
@@ -89,7 +94,7 @@ def unmanaged_objects(
     ``unregistered``: the key is under no registered dataset. ``no_season``:
     it is, but has no anchored season. Keys outside the layer are left out.
     """
-    parsed = with_partition(listing.where(F.col("key").startswith(f"{layer}/")), datasets, layer)
+    parsed = with_partition(in_layer(listing, layer), datasets, layer)
     reason = F.when(F.col("dataset").isNull(), "unregistered").when(F.col("season").isNull(), "no_season")
     return parsed.select("bucket", "key", "size", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -130,7 +135,7 @@ def lake_inventory(
 ) -> DataFrame:
     """Objects, bytes and last change per bucket, registered dataset and season (null is a group)."""
     return (
-        with_partition(listing, datasets, layer)
+        with_partition(in_layer(listing, layer), datasets, layer)
         .where(F.col("dataset").isNotNull())
         .groupBy("bucket", "dataset", "season")
         .agg(

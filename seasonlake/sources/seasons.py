@@ -17,8 +17,6 @@ from seasonlake.functions.requests import MAX_SEASONS
 from seasonlake.sources.registry import SEASON, Source
 
 DEFAULT_SPAN = 6
-# Season lists up to this length are broadcast; longer ones are joined by shuffle.
-BROADCAST_SEASONS_MAX = 1_000
 
 
 def completed_seasons(
@@ -77,8 +75,6 @@ def season_counts(spark: SparkSession, df: DataFrame, seasons: Sequence[int]) ->
     wanted = list(dict.fromkeys(seasons))
     counts = df.where(F.col(SEASON).isin(wanted)).groupBy(SEASON).agg(F.count(F.lit(1)).alias("n_rows"))
     grid = season_list_frame(spark, wanted)
-    if len(wanted) <= BROADCAST_SEASONS_MAX:
-        grid = F.broadcast(grid)
     return (
         grid.join(counts, SEASON, "left")
         .select(SEASON, F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "position")
