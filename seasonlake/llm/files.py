@@ -20,10 +20,14 @@ def filesystem(path: str):
 
 @contextmanager
 def written(path: str) -> Iterator[BinaryIO]:
-    """A new file that appears under its name only when complete, so a lost or repeated task leaves no half file there."""
+    """A new file that appears under its name only when complete, so a lost or repeated task leaves no half file there.
+
+    What a lost task leaves is a draft whose name starts with a dot: Spark's readers pass over it.
+    """
     store, place = filesystem(path)
-    store.create_dir(place.rpartition("/")[0], recursive=True)
-    draft = f"{place}.{uuid.uuid4().hex}.part"
+    folder, _, name = place.rpartition("/")
+    store.create_dir(folder, recursive=True)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
     with store.open_output_stream(draft, compression=None) as out:
         yield out
     store.move(draft, place)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.llm import frames, html_text, mixing, near_copies, neighbours, packing, passages, quality, token_counts, token_files, warc
 from seasonlake.llm.columns import n_words
+from seasonlake.llm.files import written
 from seasonlake.llm.fm_index import FMIndex
 from seasonlake.llm.tokens import tokenizer_file
 
@@ -219,6 +220,17 @@ def test_archives_round_trip_and_survive_damage(spark, tmp_path):
         assert sum(f.damage is None for f in out) == 8 and sum(f.length for f in out) == len(data)
 
 
+def test_archives_are_read_without_the_drafts_of_lost_tasks(spark, tmp_path):
+    page = warc.member(warc.record(1, "http://example.com", "2027-01-01T00:00:00Z", b"<p>page</p>", None))
+    with pytest.raises(InterruptedError), written(f"{tmp_path}/pages-000000.warc.gz") as out:
+        out.write(page)
+        raise InterruptedError
+    with written(f"{tmp_path}/pages-000000.warc.gz") as out:
+        out.write(page)
+    assert len(list(tmp_path.iterdir())) == 2
+    assert [r.page_id for r in warc.read(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_main_text_leaves_the_frame_out():
     body = f"<h1>Title &amp; more</h1><p>{PROSE}</p><p><b>{PROSE}<br><p>End."
     page = (
