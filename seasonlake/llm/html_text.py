@@ -7,7 +7,8 @@ beside it that score well, or are plain paragraphs and headings, belong to it.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments never count, whether marked by their element or by
-a usual class or id. Inline markup left open does no harm, since only block
+a usual class or id. A class or id that most of the text stands under marks the
+page's layout, not a part to leave out. Inline markup left open does no harm, since only block
 elements form the tree.
 
 Defined cases: null or empty html gives an empty text; a page without any
@@ -34,9 +35,13 @@ OUTSIDE = frozenset("aside dialog footer form header head menu nav search".split
 OPAQUE = frozenset("button canvas iframe math noscript object script select style svg template textarea title".split())
 #: Words in a class or id that mark something other than the article.
 UNWANTED = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?"
-    r"|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
+    r"(?i)(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?"
+    r"|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|(?<!elementor-)widget)(?=$|[_-])"
 )
+#: Names that tell what a container has or lacks, not what it is.
+LAYOUT = re.compile(r"(?i)(?:^|[_-])(?:has|no|with|without|hide|show)[_-]|[_-](?:open|closed|enabled|disabled)$")
+#: Reader comments are often longer than the article, so their share of the text says nothing.
+COMMENTS = re.compile(r"(?i)(?:^|[_-])(?:comments?|disqus|replies|reply|respond)(?=$|[_-])")
 #: Starting one of these ends an open one of the same kind.
 SELF_CLOSING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -48,21 +53,27 @@ COMMA = re.compile("[,،，、]")
 #: Parts beside the article need this share of its points.
 SIBLING_SHARE = 0.2
 MAX_LINK_SHARE = 0.25
+#: A name with more than this share of the page's points sets nothing apart: the first holds if the page's main heading or part is under it too.
+LAYOUT_SHARES = (0.5, 0.9)
 
 
 class Node:
-    __slots__ = ("name", "parent", "outside", "points")
+    """A block element; ``marks`` are the unwanted names that it and the elements around it carry."""
 
-    def __init__(self, name: str, parent: Node | None, outside: bool) -> None:
-        self.name, self.parent, self.outside, self.points = name, parent, outside, 0.0
+    __slots__ = ("name", "parent", "outside", "marks", "points")
+
+    def __init__(self, name: str, parent: Node | None, outside: bool, marks: frozenset[str]) -> None:
+        self.name, self.parent, self.outside, self.marks, self.points = name, parent, outside, marks, 0.0
 
 
 class Page:
     """The block tree of a page and its paragraphs in order: container, element, text, share of links."""
 
     def __init__(self, html: str) -> None:
-        self.paragraphs: list[tuple[Node, str, str, float]] = []
-        self.node = self.root = Node("", None, False)
+        self.paragraphs: list[tuple[Node, Node, str, float]] = []
+        self.node = self.root = Node("", None, False, frozenset())
+        self.leading: set[str] = set()
+        self.headed = False
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
         at = 0
@@ -91,7 +102,7 @@ class Page:
             text = " ".join(unescape("".join(self.parts)).split())
             if text and not self.node.outside:
                 own = self.node.name in HEADINGS or self.node.name in ("p", "pre")
-                self.paragraphs.append((self.node.parent if own and self.node.parent else self.node, self.node.name, text, min(1.0, self.linked / len(text))))
+                self.paragraphs.append((self.node.parent if own and self.node.parent else self.node, self.node, text, min(1.0, self.linked / len(text))))
             self.parts = []
         self.linked = 0
 
@@ -121,17 +132,39 @@ class Page:
         if name in SELF_CLOSING:
             self.close(*SELF_CLOSING[name], within=("ul", "ol", "dl", "table"))
         if name != "hr":
-            marks = " ".join(a or b or c for a, b, c in NAMED.findall(attributes))
-            top = name in ("html", "body", "article", "main")
-            self.node = Node(name, self.node, self.node.outside or name in OUTSIDE or (not top and bool(UNWANTED.search(marks))))
+            marks = self.node.marks
+            if attributes and name not in ("html", "body", "article", "main"):
+                names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).split()
+                marks = marks.union(n for n in names if UNWANTED.search(n) and not LAYOUT.search(n))
+            self.node = Node(name, self.node, self.node.outside or name in OUTSIDE, marks)
+            if name == "main" or (name == "h1" and not self.headed):
+                self.leading |= marks
+                self.headed = self.headed or name == "h1"
+
+    def wanted(self) -> list[tuple[Node, Node, str, float]]:
+        """The paragraphs that no name sets apart from the article."""
+        comments = {m for _, element, _, _ in self.paragraphs for m in element.marks if COMMENTS.search(m)} - self.leading
+        rest = [p for p in self.paragraphs if comments.isdisjoint(p[1].marks)]
+        total, under = 0.0, dict.fromkeys((m for p in rest for m in p[1].marks), 0.0)
+        for _, element, text, links in rest:
+            points = worth(text, links)
+            total += points
+            for mark in element.marks:
+                under[mark] += points
+        apart = {m for m, points in under.items() if points <= total * LAYOUT_SHARES[m not in self.leading]}
+        return [p for p in rest if apart.isdisjoint(p[1].marks)]
+
+
+def worth(text: str, links: float) -> float:
+    return (1 + len(COMMA.findall(text)) + min(len(text) / 100, 3)) * (1 - links)
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, two line ends between them."""
-    page = Page(html or "")
+    paragraphs = Page(html or "").wanted()
     nodes: dict[Node, None] = {}
-    for node, _, text, links in page.paragraphs:
-        points, share = (1 + len(COMMA.findall(text)) + min(len(text) / 100, 3)) * (1 - links), 1.0
+    for node, _, text, links in paragraphs:
+        points, share = worth(text, links), 1.0
         while node:
             nodes.setdefault(node)
             node.points += points * share
@@ -151,7 +184,7 @@ def main_text(html: str | None) -> str:
             node = node.parent
         return node is not None
 
-    return "\n\n".join(text for node, _, text, links in page.paragraphs if belongs(node, links))
+    return "\n\n".join(text for node, _, text, links in paragraphs if belongs(node, links))
 
 
 def extract(pages: DataFrame) -> DataFrame:

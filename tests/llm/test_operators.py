@@ -242,6 +242,13 @@ def test_main_text_leaves_the_frame_out():
     assert html_text.main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "site no-sidebar", "elementor-widget", "sidebar-left", "post comments-open", "header-fixed"])
+def test_main_text_of_a_container_named_after_its_layout(names):
+    aside = f"<div class='sidebar'><p>{PROSE}</p></div><div id='comments'>{f'<p>{PROSE}</p>' * 20}</div>"
+    page = f"<body><div class='{names}'><h1>Title</h1><p>{PROSE * 5}</p><p>End.</p>{aside}</div></body>"
+    assert html_text.main_text(page) == "\n\n".join(["Title", (PROSE * 5).strip(), "End."])
+
+
 def test_piece_counts_match_greedy_matching(docs):
     vocabulary = ["a", "b", "c", "ab", "abc", "abcd", "bcx", "cd", "Ġ", "Ġa", "Ġabca"]
     counter, rng = token_counts.PieceCounter(vocabulary), random.Random(3)
