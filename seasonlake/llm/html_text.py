@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas, less the share of
 its text that is links. Its container gets them whole, containers further up a
-falling part. The container with the most points holds the article; the parts
-beside it that score well, or are plain paragraphs and headings, belong to it.
+falling part. The container with the most points holds the article, or the
+<article> or <main> around it does. Everything else on the page belongs to it
+too, however short, unless it is mostly links.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments never count, whether marked by their element or by
@@ -50,9 +51,8 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 COMMA = re.compile("[,،，、]")
 
-#: Parts beside the article need this share of its points.
-SIBLING_SHARE = 0.2
-MAX_LINK_SHARE = 0.25
+#: Parts beside the article with a greater share of links are lists of links.
+MAX_LINK_SHARE = 0.5
 #: A name with more than this share of the page's points sets nothing apart: the first holds if the page's main heading or part is under it too.
 LAYOUT_SHARES = (0.5, 0.9)
 
@@ -172,19 +172,36 @@ def main_text(html: str | None) -> str:
     if not nodes:
         return ""
     best = max(nodes, key=lambda n: n.points)
-    up = best
-    while up:  # an article is one piece, however it is divided inside
-        best, up = (up if up.name == "article" else best), up.parent
-    beside = {n for n in nodes if n.parent is best.parent and n.parent and n.points >= SIBLING_SHARE * best.points} | {best}
-
-    def belongs(node: Node | None, links: float) -> bool:
-        if node is best.parent and links <= MAX_LINK_SHARE:
-            return True
-        while node and node not in beside:
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for name in ("main", "article"):  # an article is one piece, however it is divided inside
+        best = next((n for n in reversed(around) if n.name == name), best)
+    above = set(around[around.index(best) + 1 :])
+
+    size: dict[Node, int] = dict.fromkeys(nodes, 0)
+    linked: dict[Node, float] = dict.fromkeys(nodes, 0.0)
+    for node, _, text, links in paragraphs:
+        while node and node not in above:
+            size[node] += len(text)
+            linked[node] += len(text) * links
             node = node.parent
-        return node is not None
 
-    return "\n\n".join(text for node, _, text, links in paragraphs if belongs(node, links))
+    def belongs(node: Node | None) -> bool:
+        """Whether the article, or a part beside it that is more than links, holds the node."""
+        while node and node not in above:
+            if node is best or linked[node] <= MAX_LINK_SHARE * size[node]:
+                return True
+            node = node.parent
+        return False
+
+    kept: list[str] = []
+    follows = False
+    for node, element, text, links in reversed(paragraphs):  # a heading goes with what follows it
+        follows = belongs(node) or (follows if element.name in HEADINGS else links <= MAX_LINK_SHARE)
+        if follows:
+            kept.append(text)
+    return "\n\n".join(reversed(kept))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -249,6 +249,15 @@ def test_main_text_of_a_container_named_after_its_layout(names):
     assert html_text.main_text(page) == "\n\n".join(["Title", (PROSE * 5).strip(), "End."])
 
 
+@pytest.mark.parametrize("inside", ["main", "div"])
+def test_main_text_keeps_short_sections(inside):
+    links = "<ul><li><a href='/a'>One page</a></li><li><a href='/b'>Another page</a></li></ul>"
+    long, short = f"<section><h2>Long</h2>{f'<p>{PROSE}</p>' * 9}</section>", "<section><h2>Short</h2><p>It ends here.</p></section>"
+    expected = "\n\n".join(["Long", *[PROSE.strip()] * 9, "Short", "It ends here."])
+    assert html_text.main_text(f"<body><{inside}>{long}{short}</{inside}><div><h3>More</h3>{links}</div></body>") == expected
+    assert html_text.main_text(f"<body><{inside}><div>{long}</div><div>{short}</div></{inside}>{links}</body>") == expected
+
+
 def test_piece_counts_match_greedy_matching(docs):
     vocabulary = ["a", "b", "c", "ab", "abc", "abcd", "bcx", "cd", "Ġ", "Ġa", "Ġabca"]
     counter, rng = token_counts.PieceCounter(vocabulary), random.Random(3)
