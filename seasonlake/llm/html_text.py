@@ -13,7 +13,9 @@ page's layout, not a part to leave out. Inline markup left open does no harm, si
 elements form the tree.
 
 Defined cases: null or empty html gives an empty text; a page without any
-article text too; a page cut off in the middle is read as far as it goes.
+article text too; a page cut off in the middle is read as far as it goes; an
+element whose end tag is missing hides nothing behind it, except that code runs
+on to the next block.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ BLOCKS = frozenset(
 OUTSIDE = frozenset("aside dialog footer form header head menu nav search".split())
 #: Elements whose content isn't markup, or isn't shown: skipped up to their end tag.
 OPAQUE = frozenset("button canvas iframe math noscript object script select style svg template textarea title".split())
+CODE = frozenset(("script", "style"))
 #: Words in a class or id that mark something other than the article.
 UNWANTED = re.compile(
     r"(?i)(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?"
@@ -47,7 +50,10 @@ COMMENTS = re.compile(r"(?i)(?:^|[_-])(?:comments?|disqus|replies|reply|respond)
 SELF_CLOSING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'"<>]++|"[^"<]*+"|'[^'<]*+'|['"])*+)>""", re.S)
+ATTRIBUTES = r"""((?:[^'"<>]++|"[^"<]*+"|'[^'<]*+'|['"])*+)>"""
+TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*){ATTRIBUTES}", re.S)
+TAGS_OF = {name: re.compile(rf"(?i)<(/?){name}(?=[\s/>]){ATTRIBUTES}") for name in OPAQUE}
+BLOCK_TAG = re.compile(rf"(?i)</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])")
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 COMMA = re.compile("[,،，、]")
 
@@ -66,6 +72,19 @@ class Node:
         self.name, self.parent, self.outside, self.marks, self.points = name, parent, outside, marks, 0.0
 
 
+def ends_of(html: str, name: str) -> dict[int, int]:
+    """Where the elements of an opaque kind end, by where they start; those without an end tag are left out."""
+    begun: list[int] = []
+    ends: dict[int, int] = {}
+    for tag in TAGS_OF[name].finditer(html):
+        if tag[1]:
+            if begun:
+                ends[begun.pop()] = tag.end()
+        elif not tag[2].endswith("/") and not (begun and name in CODE):  # tags inside code are part of it
+            begun.append(tag.start())
+    return ends
+
+
 class Page:
     """The block tree of a page and its paragraphs in order: container, element, text, share of links."""
 
@@ -77,14 +96,20 @@ class Page:
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
         at = 0
+        ends: dict[str, dict[int, int]] = {}
         while tag := TAG.search(html, at):
             self.text(html[at : tag.start()])
             at = tag.end()
             if tag[2]:
                 name = tag[2].lower()
                 if name in OPAQUE and not tag[1]:
-                    end = re.compile(rf"(?i)</{re.escape(name)}\b[^>]*>").search(html, at)
-                    at = end.end() if end else len(html)
+                    if name not in ends:
+                        ends[name] = ends_of(html, name)
+                    if tag.start() in ends[name]:
+                        at = ends[name][tag.start()]
+                    elif name in CODE and not tag[3].endswith("/"):
+                        block = BLOCK_TAG.search(html, at)
+                        at = block.start() if block else len(html)
                 else:
                     self.tag(name, bool(tag[1]), tag[3])
         self.text(html[at:])

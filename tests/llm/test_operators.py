@@ -258,6 +258,13 @@ def test_main_text_keeps_short_sections(inside):
     assert html_text.main_text(f"<body><{inside}><div>{long}</div><div>{short}</div></{inside}>{links}</body>") == expected
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", "<math />", "<title/>", "<button>", "<select>", "<script src='a.js'/>", "<svg><svg></svg>"])
+def test_main_text_goes_on_behind_an_element_without_end(tag):
+    for rest in ("", "<svg><title>Icon</title></svg><button>Press</button><select><option>One</select><script>'<script>'</script>"):
+        assert html_text.main_text(f"<body><p>{PROSE}</p>{tag}<p>{PROSE}</p>{rest}<p>End.</p>") == "\n\n".join([PROSE.strip(), PROSE.strip(), "End."])
+    assert html_text.main_text("<p>Start.</p><script>run(1)<p>End.</p>") == "Start.\n\nEnd."
+
+
 def test_piece_counts_match_greedy_matching(docs):
     vocabulary = ["a", "b", "c", "ab", "abc", "abcd", "bcx", "cd", "Ġ", "Ġa", "Ġabca"]
     counter, rng = token_counts.PieceCounter(vocabulary), random.Random(3)
