@@ -5,7 +5,7 @@ shuffle and no Python. The line rules:
 
 - punctuation: the marks of the line are not those of prose, either because
   many words end in doubled symbols (``word***``, ``WORD!!``) or because a long
-  line has no sentence punctuation at all;
+  line has no sentence punctuation at all, unless its script has none;
 - navigation: much of the line is stand-alone separators (``Home | News | Shop``);
 - boilerplate: a short line with a stock phrase such as a licence or cookie notice.
 
@@ -39,10 +39,14 @@ MIN_KEPT_PERCENT = 50
 MARKED_WORD = r"[#*$%&|<>!?~^=_+]{2}(?=[\x20\x09-\x0D]|$)"
 #: The separator comes first in the pattern so that the reader skips plain text quickly.
 SEPARATOR = r"[|/>»·](?<![^\x20\x09-\x0D].)(?=[\x20\x09-\x0D]|$)"
-SENTENCE_MARK = "[.,;:!?…。、،؟।]"
+#: The marks of every script; these ASCII ones don't divide sentences.
+SENTENCE_MARK = r"""[\p{Po}&&[^#%&*@/\\"']]"""
+#: Words of scripts that write prose without marks.
+UNMARKED_WORD = r"[\p{IsThai}\p{IsLao}\p{IsTai_Le}\p{IsNew_Tai_Lue}\p{IsTai_Viet}][^\x20\x09-\x0D]*"
 BOILERPLATE = (
     r"all rights reserved|licensed under|general public license|privacy policy|terms of (use|service)"
-    r"|cookie|enable javascript|subscribe to our|©|\(c\) \d{4}|copyright \d{4}"
+    r"|\b(we|(web)?sites?|pages?) (also )?uses? (\w+ )?cookies|\b(accept|allow|enable|manage|reject) (all |our |the use of )?cookies|\buse of cookies"
+    r"|\bcookies? (policy|settings|preferences|notice|consent)|enable javascript|subscribe to our|©|\(c\) \d{4}|copyright \d{4}"
 )
 
 
@@ -50,7 +54,7 @@ def clean_line(line: Column) -> Column:
     """Whether a line, given as ``text`` and its ``words``, passes the punctuation, navigation and boilerplate rules."""
     n, text = F.size(line.words), line.text
     marked = F.regexp_count(text, F.lit(MARKED_WORD)) * 100 > n * MAX_MARKED_PERCENT
-    unpunctuated = (n >= LONG_LINE_WORDS) & ~text.rlike(SENTENCE_MARK)
+    unpunctuated = (n >= LONG_LINE_WORDS) & ~text.rlike(SENTENCE_MARK) & (F.regexp_count(text, F.lit(UNMARKED_WORD)) * 2 < n)
     navigation = F.regexp_count(text, F.lit(SEPARATOR)) * 100 > n * MAX_SEPARATOR_PERCENT
     boilerplate = (n <= BOILERPLATE_WORDS) & F.lower(text).rlike(BOILERPLATE)
     return (n == 0) | ~(marked | unpunctuated | navigation | boilerplate)

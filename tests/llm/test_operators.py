@@ -74,6 +74,18 @@ def test_quality_keeps_prose_and_drops_junk(spark, empty):
     assert quality.keep_clean(empty).count() == 0
 
 
+def test_quality_keeps_clean_lines_of_all_scripts_and_topics(spark):
+    recipe = "Break the cookies into small pieces and press them into the tin.\n" + PROSE
+    marked = [" ".join([word] * 3 + [f"{word}{i}" for i in range(40)]) + mark for word, mark in (("ሰላም", "።"), ("សួស្តី", "។"), ("မင်္ဂလာပါ", "။"))]
+    thai = " ".join(f"สวัสดี{i}" for i in range(40))
+    notices = [f"{PROSE}\n{line}" for line in ("We use cookies to improve this page", "Accept all cookies", " ".join(f"tag{i}" for i in range(40)))]
+    texts = [recipe, *marked, thai, *notices]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.q.clean_text for r in rows.select("doc_id", quality.quality(F.col("text")).alias("q")).collect()}
+    assert [kept[i] for i in range(5)] == texts[:5]
+    assert [kept[i] for i in range(5, 8)] == [PROSE] * 3
+
+
 def sets_of(text: str | None, n: int) -> frozenset:
     words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
     return frozenset(tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
