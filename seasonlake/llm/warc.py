@@ -8,7 +8,10 @@ are ``revisit`` records that refer to it and hold no payload.
 (gzip checksum, version line, length, closing blank lines, payload digest) is
 not the end of a file: the reader looks for the next gzip member or version
 line that leads to a sound record and goes on there. The bytes in between are
-reported as rows with ``damage`` set, so nothing is lost silently.
+reported as rows with ``damage`` set, so nothing is lost silently. A gzip
+member may hold many records, which then all have its offset and length; if it
+breaks off, those before the break count by their own checks, as in a plain
+archive. A record alone in a broken member is damaged.
 
 Defined cases: a null payload is empty; empty payloads equal each other; a
 page without an id is written but never referred to; rows with equal ids and
@@ -22,7 +25,9 @@ import hashlib
 import logging
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,8 +43,10 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 MEMBER = b"\x1f\x8b\x08"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 WINDOW = 1 << 20
-#: A header longer than this is taken for damage.
-HEADER_LIMIT = 1 << 16
+#: Headers are read in steps of this size.
+HEADER_STEP = 1 << 16
+#: The content of a larger gzip member is held on disk.
+HELD = 64 << 20
 
 
 def payload_digest(payload: bytes) -> str:
@@ -106,20 +113,27 @@ class Damage(Exception):
     pass
 
 
-def _inflated(file, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at an offset, and where it ends."""
-    grow, parts, here = zlib.decompressobj(31), [], at
+def _inflated(file, at: int) -> tuple[SpooledTemporaryFile, int, str | None]:
+    """The content of the gzip member at an offset, where the member ends, and what broke it off, if anything."""
+    grow, here, broken = zlib.decompressobj(31), at, None
+    content = SpooledTemporaryFile(max_size=HELD)
     file.seek(at)
-    while not grow.eof:
+    while not grow.eof and not broken:
+        before = grow.copy() if here > at else zlib.decompressobj(31)
         chunk = file.read(WINDOW)
-        if not chunk:
-            raise Damage("the last gzip member is cut short")
         here += len(chunk)
         try:
-            parts.append(grow.decompress(chunk))
+            content.write(grow.decompress(chunk))
         except zlib.error as error:
-            raise Damage(f"gzip member: {error}") from None
-    return b"".join(parts), here - len(grow.unused_data)
+            broken = f"gzip member: {error}"
+            try:  # small steps give what comes before the error
+                for i in range(0, len(chunk), 256):
+                    content.write(before.decompress(chunk[i : i + 256]))
+            except zlib.error:
+                pass
+        if not chunk:
+            broken = "the last gzip member is cut short"
+    return content, here - len(grow.unused_data), broken
 
 
 def _parsed(head: bytes) -> dict[str, str]:
@@ -146,17 +160,45 @@ def payload_of(fields: dict[str, str], block: bytes) -> bytes:
     return block.partition(b"\r\n\r\n")[2] if fields.get("content-type", "").startswith("application/http") else block
 
 
+def _member_at(file, at: int) -> tuple[int, Iterable[Found], str | None]:
+    """Where the gzip member at an offset ends, its records, and what broke it off; or Damage if it has no sound record."""
+    content, end, broken = _inflated(file, at)
+    size = content.tell()
+    try:
+        content.seek(0)
+        first = _record_at(content, 0, size)
+        if first.length == size and not broken:
+            return end, [first._replace(offset=at, length=end - at)], None
+        reason = broken
+    except Damage as damage:
+        reason = broken or str(damage)
+    sound = (found for found in salvage(content, size) if not found.damage)
+    if len(list(islice(sound, 2))) < (2 if broken else 1):
+        raise Damage(reason)
+
+    def inside() -> Iterator[Found]:
+        for found in salvage(content, size):
+            if not found.damage:
+                yield found._replace(offset=at, length=end - at)
+            elif not broken:
+                yield Found(at, end - at, f"{found.damage} ({found.length} bytes from {found.offset} of the member's content)")
+
+    return end, inside(), broken
+
+
 def _record_at(file, at: int, size: int) -> Found:
-    """The record at an offset, or Damage."""
+    """The plain record at an offset, or Damage."""
     file.seek(at)
-    if file.read(3) == MEMBER:
-        data, end = _inflated(file, at)
-        head, _, rest = data.partition(b"\r\n\r\n")
-        fields = _parsed(head)
-        n = int(fields["content-length"])
-        return Found(at, end - at, None, fields, _checked(fields, rest[:n], rest[n:]))
-    file.seek(at)
-    head, mark, _ = file.read(HEADER_LIMIT).partition(b"\r\n\r\n")
+    data = file.read(HEADER_STEP)
+    if not RECORD_START.match(data):
+        raise Damage("no version line")
+    head, mark, _ = data.partition(b"\r\n\r\n")
+    if not mark:
+        longer = bytearray(data)
+        while not mark and (more := file.read(HEADER_STEP)):
+            longer += more
+            if (ends := longer.find(b"\r\n\r\n", len(longer) - len(more) - 3)) >= 0:
+                head, mark = bytes(longer[:ends]), b"\r\n\r\n"
     fields = _parsed(head)
     n, begin = int(fields["content-length"]), at + len(head) + 4
     if not mark or begin + n + 4 > size:
@@ -182,8 +224,13 @@ def salvage(file, size: int) -> Iterator[Found]:
     at = 0
     bad_from, reason = None, ""
     while at < size:
+        file.seek(at)
         try:
-            found = _record_at(file, at, size)
+            if file.read(3) == MEMBER:
+                end, records, broken = _member_at(file, at)
+            else:
+                found = _record_at(file, at, size)
+                end, records, broken = at + found.length, [found], None
         except Damage as damage:
             if bad_from is None:
                 bad_from, reason = at, str(damage)
@@ -192,8 +239,12 @@ def salvage(file, size: int) -> Iterator[Found]:
         if bad_from is not None:
             yield Found(bad_from, at - bad_from, reason)
             bad_from = None
-        yield found
-        at += found.length
+        yield from records
+        if broken:
+            bad_from, reason = at, broken
+            at = _next_start(file, at + 1, size)
+        else:
+            at = end
     if bad_from is not None:
         yield Found(bad_from, size - bad_from, reason)
 

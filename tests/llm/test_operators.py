@@ -232,6 +232,22 @@ def test_archives_round_trip_and_survive_damage(spark, tmp_path):
         assert sum(f.damage is None for f in out) == 8 and sum(f.length for f in out) == len(data)
 
 
+def test_archives_of_other_writers_are_read_whole():
+    records = [warc.record(i, "http://example.com", "2027-01-01T00:00:00Z", random.Random(i).randbytes(3000), None) for i in range(9)]
+    long = records[0].replace(b"\r\n", b"\r\nNote: " + b"x" * 200_000 + b"\r\n", 1)
+
+    def ids(data: bytes) -> list[str | None]:
+        return [f.fields.get("warc-record-id", "")[10:-1] if not f.damage else None for f in warc.salvage(io.BytesIO(data), len(data))]
+
+    assert ids(long + records[1]) == ids(warc.member(long + records[1])) == ["0", "1"]
+    whole = b"".join(records)
+    assert ids(warc.member(whole) + warc.member(records[0])) == [*"012345678", "0"]
+    hurt = bytearray(whole)
+    hurt[len(whole) // 2] ^= 0x5A  # deliberately corrupted in the middle of the fifth record
+    assert ids(warc.member(bytes(hurt))) == [*"0123", None, *"5678"]
+    assert ids(warc.member(whole)[: len(whole) // 2]) == [*"0123", None]
+
+
 def test_archives_are_read_without_the_drafts_of_lost_tasks(spark, tmp_path):
     page = warc.member(warc.record(1, "http://example.com", "2027-01-01T00:00:00Z", b"<p>page</p>", None))
     with pytest.raises(InterruptedError), written(f"{tmp_path}/pages-000000.warc.gz") as out:
