@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonlake.llm import html_text, mixing, near_copies, neighbours, packing, passages, quality, token_counts, token_files, warc
+from seasonlake.llm import collocations, html_text, leaks, mixing, near_copies, neighbours, packing, passages, quality, token_counts, token_files, warc
 from seasonlake.llm.tokens import tokenizer_file
 from seasonlake.workspace import fresh_folder
 
@@ -71,3 +71,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 20-word passages that earlier text holds."""
     cut = passages.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("row.doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def best_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is in the benchmark too, and a digest of the items it is from."""
+    found = leaks.leak_report(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
