@@ -25,8 +25,9 @@ from pyspark.sql import SparkSession
 
 from seasonlake.operators.ledger import Ledger, get_run, latest_run
 from seasonlake.operators.listing import lake_inventory, lake_listing, purge_plan, unmanaged_objects
+from seasonlake.operators.run_queue import RunQueue
 from seasonlake.plans.backfill import load_dataset, run_backfill
-from seasonlake.plans.queue import run_queued_backfills
+from seasonlake.plans.queue import carry_out_waiting
 from seasonlake.sources.registry import table_registry
 from seasonlake.streaming.ingest import start_in_play_stream
 
@@ -52,10 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     ld.add_argument("--dataset", required=True)
     ld.add_argument("--seasons", required=True, type=_seasons)
 
-    d = sub.add_parser("drain", help="carry out runs queued in the ledger")
+    d = sub.add_parser("drain", help="carry out the runs that wait in a queue")
     d.add_argument("--tables", required=True)
     d.add_argument("--root", required=True)
     d.add_argument("--ledger", required=True)
+    d.add_argument("--queue", required=True)
 
     s = sub.add_parser("in-play", help="stream new files of a feed into the in-play season")
     s.add_argument("--feed", required=True)
@@ -113,9 +115,9 @@ def main(argv: list[str] | None = None) -> int:
             report.orderBy(*report.columns[:3]).show(max(report.count(), 1), truncate=False)
         return 0
     if args.command == "drain":
-        results = run_queued_backfills(spark, Ledger(spark, args.ledger), table_registry(args.tables), args.root)
-        print(json.dumps([{"job_id": r.job_id, "status": r.status} for r in results]))
-        return 0 if all(r.status == "success" for r in results) else 1
+        n = carry_out_waiting(spark, RunQueue(spark, args.queue), Ledger(spark, args.ledger), table_registry(args.tables), args.root)
+        print(json.dumps({"carried_out": n}))
+        return 0
     query = start_in_play_stream(
         spark, args.feed, args.root, args.dataset, args.season, args.checkpoint,
         file_glob=args.glob, available_now=not args.continuous,

@@ -172,10 +172,11 @@ QUEUED_RUNS_SQL = (
     "arg_min(seasons, event_id) FILTER (op = 'put') AS seasons, "
     "arg_min(created_at, event_id) FILTER (op = 'put') AS created_at, "
     "count(*) FILTER (op = 'put') AS n_put FROM job_events GROUP BY job_id) "
-    "SELECT job_id, seasons, created_at FROM j WHERE n_update = 0 AND n_put > 0"
+    "SELECT job_id, seasons, created_at, coalesce(created_at < (SELECT max(created_at) FROM j WHERE n_update > 0), false) AS stopped "
+    "FROM j WHERE n_update = 0 AND n_put > 0"
 )
 
 
 def queued_runs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Started runs without a finish, oldest first: what the backfill worker would carry out next."""
+    """Started runs without a finish, oldest first, and whether they stopped half way or may still wait."""
     return queued_runs(_events(spark, tables_dir))

@@ -50,6 +50,38 @@ class LakeFS:
             return []
         return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
+    def names(self, path: str) -> list[str]:
+        """Names of the files and folders directly under ``path``, hidden ones too; empty when it does not exist."""
+        fs, p = self._resolve(path)
+        return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+    def touch(self, path: str) -> None:
+        """Make an empty file, and the folders above it."""
+        fs, p = self._resolve(path)
+        fs.create(p, True).close()
+
+    def make_dir(self, path: str) -> None:
+        fs, p = self._resolve(path)
+        fs.mkdirs(p)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a folder another name, which must be free."""
+        fs, p = self._resolve(old)
+        if not fs.rename(p, self._jvm.org.apache.hadoop.fs.Path(new)):
+            raise OSError(f"{old} could not be renamed to {new}")
+
+    def data_files(self, path: str) -> list[tuple[str, int]]:
+        """Path and size of the visible data files below ``path``; those under hidden folders don't count."""
+        fs, p = self._resolve(path)
+        found, files = [], fs.listFiles(p, True)
+        top = len(self.qualify(path)) + 1
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().toString()
+            if status.getLen() > 0 and not any(part.startswith(("_", ".")) for part in name[top:].split("/")):
+                found.append((name, status.getLen()))
+        return found
+
     def season_dirs(self, dataset_path: str) -> list[tuple[int, str]]:
         """``(season, folder name)`` of every ``season=<digits>`` folder of one dataset, by season.
 

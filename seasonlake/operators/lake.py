@@ -16,6 +16,7 @@ row counts are taken while writing (``observe``), never by reading back.
 from __future__ import annotations
 
 import logging
+import math
 import os
 import uuid
 from collections.abc import Sequence
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seasonlake.operators.fs import LakeFS
+from seasonlake.operators.versions import VersionedFolder
 from seasonlake.sources.registry import SEASON
 
 log = logging.getLogger(__name__)
@@ -54,6 +56,8 @@ class WriteResult:
 
 
 SALT_BUCKETS = 16
+#: Marks a version that was made by merging files.
+MERGED = "_merged"
 
 
 def _spread_by_season(df: DataFrame, salt_buckets: int) -> DataFrame:
@@ -124,34 +128,53 @@ def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
     raise TypeError(f"column types {a.simpleString()} and {b.simpleString()} cannot be reconciled")
 
 
-def dataset_schema(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> T.StructType:
-    """Union of the column sets of all stored seasons, integer columns widened.
+def _season_parts(spark: SparkSession, path: str, fs: LakeFS) -> dict[str, list[str]]:
+    """For each season folder of a dataset, the paths with its present content."""
+    names = [name for _, name in fs.season_dirs(path)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return dict(zip(names, pool.map(lambda name: VersionedFolder(spark, f"{path}/{name}", fs).parts(), names)))
 
-    Columns keep the order in which they first appear, seasons taken in
-    ascending order; ``season`` comes first.
+
+def merged_schema(spark: SparkSession, parts: Sequence[str], fs: LakeFS) -> T.StructType:
+    """The columns of all files under ``parts`` in order of appearance, of the widest type each has.
+
+    Files written together share a schema, so one footer of each folder is
+    enough: a folder's own files are one write, every folder inside it another.
     """
-    fs = fs or LakeFS(spark)
-    path = dataset_path(root, dataset)
+    folders = [f for part in parts for f in (part, *(f"{part}/{d}" for d in sorted(fs.child_dirs(part)) if not d.startswith(("_", "."))))]
 
-    def written_schema(name: str) -> T.StructType | None:
-        # Each write has one schema, so one footer of each is enough.
-        sample = fs.first_data_file(f"{path}/{name}")
+    def written_schema(folder: str) -> T.StructType | None:
+        sample = fs.first_data_file(folder)
         return None if sample is None else spark.read.parquet(sample).schema
 
-    # A season's own files are one write; every folder that a stream added inside it is another.
-    seasons = [name for _, name in fs.season_dirs(path)]
-    names = [part for name in seasons for part in (name, *(f"{name}/{d}" for d in sorted(fs.child_dirs(f"{path}/{name}"))))]
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
-        schemas = list(pool.map(written_schema, names))
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        schemas = list(pool.map(written_schema, folders))
     fields: dict[str, T.DataType] = {}
     for schema in schemas:
         for f in schema.fields if schema is not None else []:
             fields[f.name] = _wider(fields[f.name], f.dataType) if f.name in fields else f.dataType
-    fields.pop(SEASON, None)
-    return T.StructType(
-        [T.StructField(SEASON, T.IntegerType(), True)]
-        + [T.StructField(n, t, True) for n, t in fields.items()]
-    )
+    return T.StructType([T.StructField(n, t, True) for n, t in fields.items() if n != SEASON])
+
+
+def dataset_schema(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> T.StructType:
+    """Union of the column sets of all stored seasons, integer columns widened.
+
+    Columns keep the order in which they first appear, seasons taken in
+    ascending order; ``season`` comes first.
+    """
+    fs = fs or LakeFS(spark)
+    parts = [p for found in _season_parts(spark, dataset_path(root, dataset), fs).values() for p in found]
+    return T.StructType([T.StructField(SEASON, T.IntegerType(), True), *merged_schema(spark, parts, fs).fields])
+
+
+def _read_stored(spark: SparkSession, path: str, schema: T.StructType | str, fs: LakeFS) -> DataFrame:
+    """The present rows of all seasons; replaced or unfinished content is left out."""
+    parts = _season_parts(spark, path, fs)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    whole = all(found == [f"{path}/{name}"] for name, found in parts.items())
+    paths = [path] if whole else [p for found in parts.values() for p in found]
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
 
 
 def read_dataset(
@@ -168,12 +191,9 @@ def read_dataset(
     result is empty, with ``schema`` when given.
     """
     fs = fs or LakeFS(spark)
-    path = dataset_path(root, dataset)
     merged = schema or dataset_schema(spark, root, dataset, fs)
-    if not fs.season_dirs(path):
-        return spark.createDataFrame([], merged)
     data_cols = [f.name for f in merged.fields if f.name != SEASON]
-    return spark.read.schema(merged).parquet(path).select(SEASON, *data_cols)
+    return _read_stored(spark, dataset_path(root, dataset), merged, fs).select(SEASON, *data_cols)
 
 
 def stored_seasons(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> list[int]:
@@ -184,15 +204,79 @@ def stored_seasons(spark: SparkSession, root: str, dataset: str, fs: LakeFS | No
 def stored_counts(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> DataFrame:
     """``season, n_rows`` per stored season, read back (only the season column is scanned)."""
     fs = fs or LakeFS(spark)
-    path = dataset_path(root, dataset)
-    schema = T.StructType([T.StructField(SEASON, T.IntegerType(), True)])
-    if not fs.season_dirs(path):
-        return spark.createDataFrame([], "season int, n_rows bigint")
     # Only the season column is asked for, and it comes from folder names: no data column is read.
-    stored = spark.read.schema(schema).parquet(path)
+    stored = _read_stored(spark, dataset_path(root, dataset), "season int", fs)
     return stored.groupBy(SEASON).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def replace_seasons(spark: SparkSession, rows: DataFrame, root: str, dataset: str, fs: LakeFS | None = None) -> list[int]:
+    """Replace every season in ``rows`` in one step each, in ascending order; returns them.
+
+    All seasons are written to a hidden folder first. A stop at any moment
+    leaves each season whole, the old one or the new one, and running the same
+    replacement again finishes it. Rows without a season are left out.
+    """
+    fs = fs or LakeFS(spark)
+    path = dataset_path(root, dataset)
+    hidden = f"{path}/_new-{uuid.uuid4().hex}"
+    _spread_by_season(rows.where(F.col(SEASON).isNotNull()), SALT_BUCKETS).write.partitionBy(SEASON).parquet(hidden)
+    seasons = [season for season, _ in fs.season_dirs(hidden)]
+    for season in seasons:
+        VersionedFolder(spark, season_path(root, dataset, season), fs).adopt(f"{hidden}/season={season}")
+    for season in seasons:
+        VersionedFolder(spark, season_path(root, dataset, season), fs).remove_replaced()
+    fs.delete_dir(hidden)
+    return seasons
+
+
+def _stored_files(parts: Sequence[str], fs: LakeFS) -> list[tuple[str, int]]:
+    return [f for part in parts for f in fs.data_files(part)]
+
+
+def compact_dataset(spark: SparkSession, root: str, dataset: str, target_bytes: int = 128 << 20, fs: LakeFS | None = None) -> list[int]:
+    """Merge the small files of every season into as few as ``target_bytes`` allows; returns the seasons changed.
+
+    Rows stay as they are; where some files lack a column, their rows get nulls.
+    Batches that a stream hasn't finished are left for it to write again, and it
+    won't repeat those that were merged. Seasons without new files since they
+    were last merged are left alone.
+    """
+    fs = fs or LakeFS(spark)
+    path = dataset_path(root, dataset)
+
+    def compact(name: str) -> bool:
+        folder = VersionedFolder(spark, f"{path}/{name}", fs)
+        streams = [p for p in fs.child_dirs(folder.path) if p.startswith("stream-")]
+        batches = folder.batches()
+        unfinished = {f"{folder.path}/{p}" for p in streams if p not in batches}
+        parts = folder.parts()
+        if parts == [folder.path] and streams:
+            parts = [f"{folder.path}/{n}" for n in fs.names(folder.path) if not n.startswith(("_", "."))]
+        parts = [p for p in parts if p not in unfinished]
+        files = _stored_files(parts, fs)
+        wanted = math.ceil(sum(size for _, size in files) / target_bytes)
+        if len(files) <= wanted or (len(parts) == 1 and "version-" in parts[0] and fs.exists(f"{parts[0]}/{MERGED}")):
+            return False
+        rows = spark.read.schema(merged_schema(spark, parts, fs)).parquet(*parts)
+        folder.replace(rows.coalesce(wanted), batches)
+        fs.touch(f"{folder.parts()[0]}/{MERGED}")
+        folder.remove_replaced()
+        return True
+
+    seasons = fs.season_dirs(path)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        changed = list(pool.map(lambda s: compact(s[1]), seasons))
+    return [season for (season, _), done in zip(seasons, changed) if done]
+
+
+def stored_file_counts(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> DataFrame:
+    """``season, n_files``: how many data files hold each stored season's present rows."""
+    fs = fs or LakeFS(spark)
+    parts = _season_parts(spark, dataset_path(root, dataset), fs)
+    rows = [(int(name.removeprefix("season=")), len(_stored_files(found, fs))) for name, found in parts.items()]
+    return spark.createDataFrame(rows, "season int, n_files long")
+
+
 def purge_dataset(
     root: str, dataset: str, current_season: int, fs: LakeFS
 ) -> list[int]:
@@ -230,10 +314,5 @@ def stored_season_counts(
     """``season, n_rows`` read back for each listed season, 0 where nothing is stored."""
     from seasonlake.sources.seasons import season_counts
 
-    fs = fs or LakeFS(spark)
-    path = dataset_path(root, dataset)
-    if fs.season_dirs(path):
-        stored = spark.read.schema("season int").parquet(path)
-    else:
-        stored = spark.createDataFrame([], "season int")
+    stored = _read_stored(spark, dataset_path(root, dataset), "season int", fs or LakeFS(spark))
     return season_counts(spark, stored, seasons)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from seasonlake.functions.keys import REGISTERED_DATASETS, written_entry_parts
 from seasonlake.functions.messages import RUNNING_MESSAGE, running_message
 from seasonlake.functions.times import epoch_utc_date
-from seasonlake.operators.fs import LakeFS
+from seasonlake.operators.append_log import AppendLog
 from seasonlake.operators.listing import list_partitions
 
 LEDGER_SCHEMA = T.StructType(
@@ -50,57 +50,41 @@ STATE_COLUMNS = ["job_id", "status", "message", "written", "errors", "seasons",
 
 
 class Ledger:
-    """Append-only event folder at ``path``; one writer at a time.
-
-    Event ids grow with every append. The writer reads the largest id once and
-    counts on from there, so single-event appends cost one small write each.
-    """
+    """Append-only event folder at ``path``; any number of writers, each with its own ``Ledger``."""
 
     def __init__(self, spark: SparkSession, path: str, clock=time.time):
         self.spark = spark
         self.path = path
         self.clock = clock
-        self._next_id: int | None = None
+        self.log = AppendLog(spark, path, LEDGER_SCHEMA, "event_id")
 
     def events(self) -> DataFrame:
-        if not LakeFS(self.spark).exists(self.path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-
-    def next_event_id(self) -> int:
-        """The id the next appended event gets (read from the ledger once per writer)."""
-        if self._next_id is None:
-            top = self.events().agg(F.max("event_id")).first()[0]
-            self._next_id = 1 if top is None else int(top) + 1
-        return self._next_id
+        return self.log.rows()
 
     def now(self) -> int:
         return int(self.clock())
 
     def append(self, events: DataFrame) -> None:
-        """Add events; existing files are never rewritten."""
-        self._next_id = None  # ids of a bulk append are not known here; read them again when needed
-        self._write(events)
+        """Add events that bring their own ids, such as a restored history; existing files are never rewritten."""
+        self.log.append(events)
 
-    def _write(self, events: DataFrame) -> None:
-        events.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]).write.mode(
-            "append"
-        ).parquet(self.path)
+    def add(self, events: DataFrame, order: Sequence[Column | str]) -> None:
+        """Add events under new ids that grow with ``order``; a column ``event_id`` of theirs may be part of it."""
+        self.log.add(events, order)
 
     def _append_row(self, row: tuple) -> None:
         # One event as literals over a one-row range: planned and written in the JVM alone.
+        row = (self.log.take_ids(1), *row)
         values = [
             F.array(*[F.lit(x) for x in v]).cast(f.dataType) if isinstance(v, list) else F.lit(v).cast(f.dataType)
             for v, f in zip(row, LEDGER_SCHEMA.fields)
         ]
-        event = self.spark.range(0, 1, 1, 1).select(*[v.alias(f.name) for v, f in zip(values, LEDGER_SCHEMA.fields)])
-        self._write(event)
-        self._next_id = row[0] + 1
+        self.log.append(self.spark.range(0, 1, 1, 1).select(*[v.alias(f.name) for v, f in zip(values, LEDGER_SCHEMA.fields)]))
 
     def record_start(self, job_id: str, seasons: Sequence[int], at: int | None = None) -> None:
         at = self.now() if at is None else at
         self._append_row(
-            (self.next_event_id(), job_id, "put", "running", running_message(len(seasons)), [], [], list(seasons), at, at)
+            (job_id, "put", "running", running_message(len(seasons)), [], [], list(seasons), at, at)
         )
 
     def record_finish(
@@ -114,7 +98,7 @@ class Ledger:
     ) -> None:
         at = self.now() if at is None else at
         self._append_row(
-            (self.next_event_id(), job_id, "update", status, message, list(written), list(errors), None, None, at)
+            (job_id, "update", status, message, list(written), list(errors), None, None, at)
         )
 
     def state(self) -> DataFrame:
@@ -361,14 +345,9 @@ def ledger_lake_reconcile(
     )
 
 
-def start_events(accepted: DataFrame, first_event_id: int, at: Column) -> DataFrame:
-    """``put`` events for accepted requests with ``job_id`` and ``seasons`` columns.
-
-    Event ids start at ``first_event_id``; they are unique and grow with the
-    partition and row position, without a global sort.
-    """
+def start_events(accepted: DataFrame, at: Column) -> DataFrame:
+    """``put`` events, still without ids, for accepted requests with ``job_id`` and ``seasons`` columns."""
     return accepted.select(
-        (F.lit(first_event_id) + F.monotonically_increasing_id()).alias("event_id"),
         F.col("job_id"),
         F.lit("put").alias("op"),
         F.lit("running").alias("status"),

@@ -21,10 +21,9 @@ from seasonlake.operators.fs import LakeFS
 from seasonlake.operators.lake import season_path
 from seasonlake.operators.ledger import LEDGER_SCHEMA
 from seasonlake.operators.state_table import merge_run_state, repair_run_state
+from seasonlake.operators.versions import BATCH_FOLDER, VersionedFolder
 from seasonlake.sources.registry import SEASON
 
-BATCH_FOLDER = "stream-{}-batch-{:012d}"
-
 
 def stream_tag(checkpoint: str) -> str:
     """Short stable name of a stream: the same checkpoint always gives the same tag."""
@@ -76,8 +75,8 @@ def start_in_play_stream(
 
     Each micro-batch lands in its own folder ``stream-<tag>-batch-<id>``
     inside ``{root}/{dataset}/season={in_play}``, the tag naming the stream
-    by its checkpoint; a replayed batch overwrites its own folder. Rows of
-    other seasons are ignored and no other partition is touched. Reading the dataset restores ``season`` from the folder. Give
+    by its checkpoint; a replayed batch overwrites its own folder, or is left
+    out when that has been merged into others. Rows of other seasons are ignored and no other partition is touched. Reading the dataset restores ``season`` from the folder. Give
     ``schema`` when the feed folder may still be empty at start.
     """
     schema = schema or _feed_schema(spark, feed_dir, file_glob)
@@ -88,7 +87,7 @@ def start_in_play_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if VersionedFolder(spark, target).holds(tag, batch_id) or batch.isEmpty():
             return
         batch.drop(SEASON).write.mode("overwrite").parquet(f"{target}/{BATCH_FOLDER.format(tag, batch_id)}")
 

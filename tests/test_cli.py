@@ -6,6 +6,7 @@ import json
 
 from seasonlake.__main__ import main
 from seasonlake.operators.lake import stored_counts
+from seasonlake.operators.run_queue import RunQueue
 from seasonlake.operators.ledger import Ledger, run_state
 
 
@@ -30,7 +31,9 @@ def test_backfill_load_and_drain(spark, data_dir, tmp_path, capsys):
 
     ledger = Ledger(spark, ledger_path)
     ledger.record_start("queued-1", [2018], at=1_700_000_000)
-    assert main(["drain", "--tables", data_dir, "--root", root, "--ledger", ledger_path]) == 0
+    queue = RunQueue(spark, str(tmp_path / "queue"))
+    queue.add(spark.createDataFrame([(1, "queued-1", [2018], 2023)], "request_id long, job_id string, seasons array<int>, current_season int"), ["request_id"])
+    assert main(["drain", "--tables", data_dir, "--root", root, "--ledger", ledger_path, "--queue", str(tmp_path / "queue")]) == 0
     states = {r.job_id: r.status for r in run_state(ledger.events()).collect()}
     assert states["queued-1"] == "success" and len(states) == 2
     assert 2019 not in {r.season for r in stored_counts(spark, root, "rosters").collect()}

@@ -167,51 +167,6 @@ def test_scan_is_pruned_and_pushed_down(spark, data_dir, tmp_path):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_queue_worker_runs_each_queued_run(spark, tmp_path):
-    from seasonlake.plans.queue import queued_runs, run_queued_backfills
-
-    ledger = Ledger(spark, str(tmp_path / "ledger"), clock=lambda: 1_900_000_000)
-    # Made-up queued runs: two waiting (2020 and 2024 starts) and one already finished.
-    ledger.record_start("q1", [1999], at=1_590_000_000)
-    ledger.record_start("q2", [1997, 1999], at=1_710_000_000)
-    ledger.record_start("done", [1997], at=1_600_000_000)
-    ledger.record_finish("done", "success", "ok", [], [], at=1_600_000_100)
-    assert [r.job_id for r in queued_runs(ledger.events()).collect()] == ["q1", "q2"]
-    srcs = {"a": source(spark, "a", [(1997, "x", 1), (1999, "z", 3), (2021, "n", 0)])}
-    results = run_queued_backfills(spark, ledger, srcs, str(tmp_path / "lake"))
-    assert [(r.job_id, r.status, r.written) for r in results] == [
-        ("q1", "success", ["bronze/a/season=1999"]),
-        ("q2", "success", ["bronze/a/season=1997", "bronze/a/season=1999"]),
-    ]
-    assert queued_runs(ledger.events()).count() == 0
-    assert counts(spark, str(tmp_path / "lake"), "a") == {1997: 1, 1999: 1}
-
-
-def test_queue_worker_goes_on_after_a_crash(spark, tmp_path, monkeypatch):
-    from seasonlake.plans import backfill
-    from seasonlake.plans.queue import queued_runs, run_queued_backfills
-
-    ledger = Ledger(spark, str(tmp_path / "ledger"), clock=lambda: 1_900_000_000)
-    # Made-up queued runs; the second one crashes.
-    for i, season in enumerate([1997, 1998, 1999]):
-        ledger.record_start(f"q{i}", [season], at=1_590_000_000 + i)
-    carry_out = backfill._purge_and_load
-
-    def crashing(spark, sources, wanted, *rest):
-        if wanted == [1998]:
-            raise RuntimeError("lost the lake")
-        return carry_out(spark, sources, wanted, *rest)
-
-    monkeypatch.setattr(backfill, "_purge_and_load", crashing)
-    srcs = {"a": source(spark, "a", [(1997, "x", 1), (1998, "y", 2), (1999, "z", 3)])}
-    results = run_queued_backfills(spark, ledger, srcs, str(tmp_path / "lake"))
-    assert [(r.job_id, r.status) for r in results] == [("q0", "success"), ("q1", "failed"), ("q2", "success")]
-    finishes = ledger.events().where("op = 'update'").select("job_id", "status").collect()
-    assert sorted(map(tuple, finishes)) == [("q0", "success"), ("q1", "failed"), ("q2", "success")]
-    assert queued_runs(ledger.events()).count() == 0
-    assert counts(spark, str(tmp_path / "lake"), "a") == {1999: 1}
-
-
 def test_listing_a_real_lake(spark, tmp_path):
     from seasonlake.operators.listing import lake_listing, list_partitions, purge_plan
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from seasonlake.operators.ledger import (
     LEDGER_SCHEMA,
@@ -94,6 +95,9 @@ def test_run_errors(spark):
     ]
 
 
+BULK = "job_id string, op string, status string, message string, written array<string>, errors array<string>, seasons array<int>, created_at long, updated_at long"
+
+
 def test_ledger_appends_only(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"), clock=lambda: 42)
     ledger.append(events(spark))
@@ -103,7 +107,45 @@ def test_ledger_appends_only(spark, tmp_path):
     after = sorted(tuple(r) for r in ledger.events().collect())
     assert [r for r in after if r[1] != "z"] == before
     new = [r for r in after if r[1] == "z"]
-    assert [(r[0], r[2], r[4]) for r in new] == [(12, "put", "Bronze backfill running for 2 season(s)."), (13, "update", "ok")]
+    assert [(r[2], r[4]) for r in new] == [("put", "Bronze backfill running for 2 season(s)."), ("update", "ok")]
+    assert max(r[0] for r in before) < new[0][0] < new[1][0]
+
+
+def test_writers_share_a_ledger(spark, tmp_path):
+    """Several writers append at once, single events and many together; nothing is lost and each one's ids grow."""
+    path = str(tmp_path / "ledger")
+
+    def write(writer: int) -> None:
+        ledger = Ledger(spark, path, clock=lambda: 7)
+        for k in range(3):
+            ledger.record_start(f"{writer}-single-{k}", [2000 + k])
+            rows = [(None, f"{writer}-bulk-{k}-{i:03}", "update", "success", "ok", [], [], None, None, i) for i in range(50)]
+            ledger.add(spark.createDataFrame(rows, "event_id long, " + BULK).repartition(7), ["job_id"])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, range(4)))
+    found = Ledger(spark, path).events().orderBy("event_id").collect()
+    assert len({r.event_id for r in found}) == len(found) == 4 * 3 * 51
+    for writer in range(4):
+        mine = [r.job_id for r in found if r.job_id.startswith(f"{writer}-")]
+        assert mine == [job for k in range(3) for job in (f"{writer}-single-{k}", *(f"{writer}-bulk-{k}-{i:03}" for i in range(50)))]
+
+
+def test_no_two_writers_get_the_same_ids(spark, tmp_path):
+    """A writer that finds another one's file for its block leaves the block unused."""
+    log = Ledger(spark, str(tmp_path / "ledger")).log
+    names, touch = log.fs.names, log.fs.touch
+
+    def contested(path: str) -> None:
+        touch(path)
+        if len(names(path.rsplit("/", 1)[0])) < 3:
+            touch(path.rsplit("-", 1)[0] + "-another")
+
+    log.fs.touch = contested
+    first = log.take_ids(5)
+    claimed = {int(name.split("-")[0]) for name in names(f"{log.path}/_ids") if name.endswith("another")}
+    assert claimed and first // (1 << 32) not in claimed
+    assert log.take_ids(1) == first + 5
 
 
 def test_merge_matches_full_fold_for_any_cut(spark, tmp_path):
