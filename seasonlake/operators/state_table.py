@@ -1,18 +1,9 @@
 """A stored run-state table, kept current by merging batches of ledger events.
 
-The table holds one row per run with the winning event's ordering keys next
-to the record, partitioned into hash buckets of ``job_id``. Merging a batch
-folds the batch, reads only the buckets the batch touches (partition
-pruning), folds old and new together and replaces just those buckets with a
-dynamic partition overwrite. The fold keeps the maximum and minimum ordering
-keys, so merging the same batch twice, or in different cuts, gives the same
-table as folding the whole ledger at once.
-
-The merged rows are checkpointed before the overwrite, which cuts their
-lineage from the files being replaced. ``repair_run_state`` rewrites any
-bucket that differs from a fold of the whole ledger (for example one lost by
-an interrupted overwrite), and ``lookup_run`` answers a point lookup by
-reading only the bucket that can hold the job.
+It holds one row per run with the winning event's ordering keys next to the
+record. The fold keeps the greatest and smallest ordering keys, so a batch
+merged twice, or other cuts between batches, give the same table as folding the
+whole ledger at once.
 """
 
 from __future__ import annotations
@@ -20,103 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
-from seasonlake.operators.fs import LakeFS
+from seasonlake.operators.folded_table import DIRECT, FoldedTable
 from seasonlake.operators.ledger import LEDGER_SCHEMA, fold_keyed, keyed_events, state_from_folded
-from seasonlake.workspace import checkpoint_root
-
-DEFAULT_BUCKETS = 16
-_FOLDED = ["job_id", "_last", "_last_key", "_put", "_put_key"]
-
-
-def _bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("job_id"), F.lit(n_buckets)).cast("int")
-
 
-def state_table_schema(spark: SparkSession) -> T.StructType:
-    """Columns of the stored table: the folded record, its ordering keys and the bucket."""
-    folded = fold_keyed(keyed_events(spark.createDataFrame([], LEDGER_SCHEMA)))
-    return T.StructType(folded.schema.fields + [T.StructField("bucket", T.IntegerType(), True)])
 
+def run_state_table(spark: SparkSession, path: str) -> FoldedTable:
+    schema = fold_keyed(keyed_events(spark.createDataFrame([], LEDGER_SCHEMA))).schema
+    return FoldedTable(spark, path, schema, fold_keyed, "job_id")
 
-def _stored(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.schema(state_table_schema(spark)).parquet(state_path)
 
-
-def merge_run_state(
-    spark: SparkSession, state_path: str, events: DataFrame, n_buckets: int = DEFAULT_BUCKETS
-) -> int:
-    """Upsert a batch of ledger events into the table at ``state_path``; returns buckets rewritten."""
-    checkpoint_root(spark)
-    new = fold_keyed(keyed_events(events)).withColumn("bucket", _bucket(n_buckets)).checkpoint()
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]  # at most n_buckets values
-    if not touched:
-        return 0
-    parts = new.select(*_FOLDED)
-    if LakeFS(spark).exists(state_path):
-        old = _stored(spark, state_path).where(F.col("bucket").isin(touched)).select(*_FOLDED)
-        parts = old.unionByName(parts)
-    merged = fold_keyed(parts).withColumn("bucket", _bucket(n_buckets)).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(state_path)
-    )
-    return len(touched)
+def merge_run_state(spark: SparkSession, state_path: str, events: DataFrame, stream: str = DIRECT, batch: int | None = None) -> None:
+    """Upsert a batch of ledger events into the table at ``state_path``."""
+    run_state_table(spark, state_path).add(keyed_events(events), stream, batch)
 
 
 def read_run_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The stored table as run records (``job_id, status, ..., updated_at``); empty if nothing is stored."""
-    if not LakeFS(spark).exists(state_path):
-        return state_from_folded(spark.createDataFrame([], state_table_schema(spark)))
-    return state_from_folded(_stored(spark, state_path))
-
-
-def repair_run_state(
-    spark: SparkSession, state_path: str, events: DataFrame, n_buckets: int = DEFAULT_BUCKETS
-) -> list[int]:
-    """Rewrite the buckets whose stored records differ from a fold of the whole ledger.
-
-    This heals a bucket lost when a merge was interrupted between removing a
-    bucket folder and moving its replacement into place, or any other drift.
-    Only differing buckets are rewritten; returns their numbers.
-    """
-    checkpoint_root(spark)
-    truth = fold_keyed(keyed_events(events)).withColumn("bucket", _bucket(n_buckets))
-    if LakeFS(spark).exists(state_path):
-        stored = _stored(spark, state_path)
-    else:
-        stored = spark.createDataFrame([], state_table_schema(spark))
-    a = truth.select("job_id", "bucket", F.struct("_last", "_put").alias("_rec"))
-    b = stored.select("job_id", "bucket", F.struct("_last", "_put").alias("_rec"))
-    differs = (
-        a.join(b, ["job_id", "bucket"], "full")
-        .where(~F.coalesce(a["_rec"].eqNullSafe(b["_rec"]), F.lit(False)))
-        .select("bucket")
-        .distinct()
-    )
-    buckets = sorted(r[0] for r in differs.collect())  # at most n_buckets values
-    if buckets:
-        fixed = truth.where(F.col("bucket").isin(buckets)).checkpoint()
-        (
-            fixed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(state_path)
-        )
-    return buckets
-
+    return state_from_folded(run_state_table(spark, state_path).rows())
 
-def lookup_run(spark: SparkSession, state_path: str, job_id: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One run's record from the stored table, reading only the bucket that can hold it.
 
-    The bucket of ``job_id`` is a constant expression, so Spark prunes every
-    other bucket folder before reading; zero rows when the run is unknown.
-    """
-    bucket = F.pmod(F.xxhash64(F.lit(job_id)), F.lit(n_buckets)).cast("int")
-    table = _stored(spark, state_path) if LakeFS(spark).exists(state_path) else spark.createDataFrame(
-        [], state_table_schema(spark)
-    )
-    return state_from_folded(table.where((F.col("bucket") == bucket) & (F.col("job_id") == F.lit(job_id))))
+def lookup_run(spark: SparkSession, state_path: str, job_id: str) -> DataFrame:
+    """One run's record from the stored table; zero rows when the run is unknown."""
+    return state_from_folded(run_state_table(spark, state_path).rows(F.col("job_id") == job_id))

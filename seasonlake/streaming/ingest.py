@@ -1,6 +1,6 @@
-"""Streaming jobs: keep the season in play fresh, and keep the run-state table current.
+"""Streaming jobs: keep the season in play, its newest reports and the run-state table fresh.
 
-Both read a folder of Parquet files as a file stream (files in arrival
+All read a folder of Parquet files as a file stream (files in arrival
 order, optionally a few per trigger) and write each micro-batch with
 ``foreachBatch`` in a way that can be repeated: Spark's checkpoint replays an
 unfinished batch with the same input after a restart, and the batch write
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from seasonlake.operators.fs import LakeFS
+from seasonlake.operators.folded_table import FoldedTable, newest_rows
 from seasonlake.operators.lake import season_path
 from seasonlake.operators.ledger import LEDGER_SCHEMA
-from seasonlake.operators.state_table import merge_run_state, repair_run_state
+from seasonlake.operators.state_table import merge_run_state
 from seasonlake.operators.versions import BATCH_FOLDER, VersionedFolder
 from seasonlake.sources.registry import SEASON
 
@@ -103,23 +103,45 @@ def start_run_state_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
-    repair_on_start: bool = True,
 ) -> StreamingQuery:
-    """Merge ledger events arriving in ``feed_dir`` into the run-state table at ``state_path``.
-
-    With ``repair_on_start`` an existing table is first compared with a fold of
-    everything in the feed and any differing bucket is rewritten, which heals a
-    bucket lost by an interrupted merge. Merges keep the winning keys, so folding
-    events the stream has not reached yet changes nothing when it reaches them.
-    """
-    if repair_on_start and LakeFS(spark).exists(state_path):
-        reader = spark.read.schema(LEDGER_SCHEMA)
-        if file_glob:
-            reader = reader.option("pathGlobFilter", file_glob)
-        repair_run_state(spark, state_path, reader.parquet(feed_dir))
+    """Merge ledger events arriving in ``feed_dir`` into the run-state table at ``state_path``."""
     events = _file_stream(spark, feed_dir, LEDGER_SCHEMA, file_glob, max_files_per_trigger)
+    tag = stream_tag(checkpoint)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_run_state(batch.sparkSession, state_path, batch)
+        merge_run_state(spark, state_path, batch, tag, batch_id)
 
     return _start(events, merge_batch, checkpoint, available_now, interval)
+
+
+def newest_table(spark: SparkSession, path: str, schema: T.StructType, key: str, at: str) -> FoldedTable:
+    """The stored table of each key's newest rows by ``at``; see :func:`newest_rows`."""
+    return FoldedTable(spark, path, schema, lambda rows: newest_rows(rows, key, at), key)
+
+
+def start_newest_stream(
+    spark: SparkSession,
+    feed_dir: str,
+    table_path: str,
+    checkpoint: str,
+    key: str,
+    at: str,
+    in_play: int,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    schema: T.StructType | None = None,
+) -> StreamingQuery:
+    """Keep the newest rows of each key from season ``in_play`` in the table at ``table_path``.
+
+    Late and repeated rows never replace newer ones, whatever the order and size of batches.
+    """
+    schema = schema or _feed_schema(spark, feed_dir, file_glob)
+    rows = _file_stream(spark, feed_dir, schema, file_glob, max_files_per_trigger).where(F.col(SEASON) == in_play)
+    table, tag = newest_table(spark, table_path, schema, key, at), stream_tag(checkpoint)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch, tag, batch_id)
+
+    return _start(rows, take_in, checkpoint, available_now, interval)

@@ -89,7 +89,7 @@ def test_fold_and_merge_match_python(spark, tmp_path_factory, raw, cuts):
     path = str(tmp_path_factory.mktemp("state"))
     bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
     for lo, hi in zip(bounds, bounds[1:]):
-        merge_run_state(spark, path, spark.createDataFrame(rows[lo:hi], LEDGER_SCHEMA), n_buckets=2)
+        merge_run_state(spark, path, spark.createDataFrame(rows[lo:hi], LEDGER_SCHEMA))
     assert records(read_run_state(spark, path)) == fold(rows)
 
 

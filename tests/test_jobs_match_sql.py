@@ -6,7 +6,7 @@ import pytest
 from sqlcheck import assert_matches_sql, duck_over, tables_dir
 from pyspark.sql import functions as F
 
-from seasonlake.jobs import api, ingest, lake, ledger
+from seasonlake.jobs import api, ingest, lake, ledger, players
 
 CASES = [
     (ingest.bronze_backfill, ingest.BRONZE_BACKFILL_SQL),
@@ -42,6 +42,8 @@ CASES = [
     (ledger.ledger_anomalies_report, ledger.LEDGER_ANOMALIES_SQL),
     (ledger.run_state_stream_report, ledger.RUN_STATE_SQL),
     (ledger.queued_runs_report, ledger.QUEUED_RUNS_SQL),
+    (players.current_injury_reports, players.CURRENT_INJURY_REPORTS_SQL),
+    (players.player_availability_report, players.PLAYER_AVAILABILITY_SQL),
     (api.authorize_requests_report, api.AUTHORIZE_REQUESTS_SQL),
     (api.validate_requests_report, api.VALIDATE_REQUESTS_SQL),
     (api.backfill_status_check, api.BACKFILL_STATUS_CHECK_SQL),

@@ -156,8 +156,8 @@ def test_merge_matches_full_fold_for_any_cut(spark, tmp_path):
         bounds = [0, *cuts, len(EVENTS)]
         for lo, hi in zip(bounds, bounds[1:]):
             batch = events(spark, EVENTS[lo:hi])
-            merge_run_state(spark, path, batch, n_buckets=4)
-            merge_run_state(spark, path, batch, n_buckets=4)
+            merge_run_state(spark, path, batch)
+            merge_run_state(spark, path, batch)
         assert states(read_run_state(spark, path)) == EXPECTED
 
 
@@ -207,76 +207,62 @@ def test_status_answers_as_of_each_poll(spark):
     }
 
 
-def test_repair_rebuilds_a_lost_bucket(spark, tmp_path):
-    import os
-    import shutil
-
-    from seasonlake.operators.state_table import repair_run_state
-
-    path = str(tmp_path / "state")
-    merge_run_state(spark, path, events(spark), n_buckets=4)
-    assert repair_run_state(spark, path, events(spark), n_buckets=4) == []
-    lost = sorted(n for n in os.listdir(path) if n.startswith("bucket="))[0]
-    # Stands for a merge interrupted after removing a bucket folder.
-    shutil.rmtree(os.path.join(path, lost))
-    assert states(read_run_state(spark, path)) != EXPECTED
-    assert repair_run_state(spark, path, events(spark), n_buckets=4) == [int(lost.split("=")[1])]
-    assert states(read_run_state(spark, path)) == EXPECTED
-
-
-def test_run_link_matches(spark):
+def test_calls_are_linked_to_the_runs_they_started(spark):
+    """Answered, repeated, cut-off and lost answers, made up for the test."""
     import datetime as dt
 
-    from seasonlake.operators.api import request_run_link
+    from seasonlake.operators.api import call_run_link
 
     def at(sec):
         return dt.datetime(2024, 1, 1) + dt.timedelta(seconds=sec)
 
     base = int((dt.datetime(2024, 1, 1) - dt.datetime(1970, 1, 1)).total_seconds())
-    # Made-up accepted calls and the runs they may have started.
+    job = "{:08x}-0000-4000-8000-000000000000".format
     calls = [
-        (1, at(0), '{"seasons": [2020, 2021]}'),
-        (2, at(119), '{"seasons": [2019, 2019]}'),
-        (3, at(500), '{"seasons": [2018]}'),
-        (4, at(700), '{"seasons": [2017]}'),
-        (5, at(900), '{"seasons": [2016]}'),
+        (1, 0, 202, f'{{"jobId": "{job(1)}", "status": "running"}}'),
+        (2, 0, 202, f'{{"jobId": "{job(1)}", "status": "running"}}'),  # the same call, logged twice
+        (3, 10, 202, f'{{"status":"running","jobId":"{job(0x99).upper()}"}}'),  # its run never reached the ledger
+        (4, 20, 202, f'{{"jobId": "{job(0x40)[:7]}'),  # cut off; the other run so close has another id
+        (5, 20, 504, None),
+        (6, 20, 504, None),  # the call before, logged twice
+        (7, 30, 504, None),  # two calls for one run: the closer one gets it
+        (8, 31, 504, None),
+        (9, 40, 504, None),  # nothing in time
+        (10, 50, 403, '{"error": "forbidden"}'),
+        (11, 60, 504, None),  # each gets one of the two runs
+        (12, 61, 504, None),
+        (13, 70, 202, "{}"),  # only a run that another answer names is near
+        (14, 69, 202, f'{{"jobId": "{job(0x70)}"}}'),
     ]
-    requests = spark.createDataFrame(
-        [(i, t, "POST", None, "[admin]", None, b, "u") for i, t, b in calls],
-        "request_id bigint, received_at timestamp_ntz, method string, path_job_id string, "
-        "groups_claim string, groups_list array<string>, body string, caller_sub string",
-    )
-    puts = [
-        ("j1", [2020, 2021], base + 5),     # call 1, 5 s later
-        ("j1b", [2020, 2021], base + 3),    # call 1, closer: wins
-        ("j2", [2019, 2019], base + 121),   # call 2 by the seasons as sent, across a time bucket
-        ("j3", [2018], base + 500 + 121),   # too late for call 3
-        ("j4a", [2017], base + 710),        # call 4, tie on lag with j4b
-        ("j4b", [2017], base + 710),
-        ("j5", [2016], base + 899),         # before call 5
-    ]
-    rows = [(i + 1, j, "put", "running", "m", [], [], s, c, c) for i, (j, s, c) in enumerate(puts)]
-    got = {r.request_id: (r.job_id, r.lag_s, r.matched) for r in request_run_link(requests, events(spark, rows)).collect()}
+    runs = {1: 1, 0x40: 21, 0x50: 20, 0x60: 32, 0x61: 46, 0x62: 61, 0x63: 63, 0x70: 70}
+    frame = spark.createDataFrame([(i, at(t), "u", code, r) for i, t, code, r in calls], "call_id long, received_at timestamp_ntz, caller_sub string, status_code int, response string")
+    rows = [(k + 1, job(j), "put", "running", "m", [], [], [2020], base + t, base + t) for k, (j, t) in enumerate(runs.items())]
+    got = {r.call_id: (r.logged_first, r.job_id, r.linked_by, r.lag_s) for r in call_run_link(frame, events(spark, rows)).collect()}
     assert got == {
-        1: ("j1b", 3, True),
-        2: ("j2", 2, True),
-        3: (None, None, False),
-        4: ("j4a", 10, True),
-        5: (None, None, False),
+        1: (1, job(1), "answer", 1),
+        2: (1, job(1), "answer", 1),
+        3: (3, job(0x99), "answer", None),
+        4: (4, job(0x40), "time", 1),
+        5: (5, job(0x50), "time", 0),
+        6: (5, job(0x50), "time", 0),
+        7: (7, None, None, None),
+        8: (8, job(0x60), "time", 1),
+        9: (9, None, None, None),
+        11: (11, job(0x63), "time", 3),
+        12: (12, job(0x62), "time", 0),
+        13: (13, None, None, None),
+        14: (14, job(0x70), "answer", 1),
     }
 
 
-def test_lookup_reads_one_bucket(spark, tmp_path):
+def test_lookup_pushes_the_id_down(spark, tmp_path):
     from seasonlake.operators.state_table import lookup_run
 
     path = str(tmp_path / "state")
-    merge_run_state(spark, path, events(spark), n_buckets=4)
+    merge_run_state(spark, path, events(spark))
     for job in EXPECTED:
-        assert states(lookup_run(spark, path, job, n_buckets=4)) == {job: EXPECTED[job]}
-    assert lookup_run(spark, path, "missing", n_buckets=4).count() == 0
-    df = lookup_run(spark, path, "a", n_buckets=4)
+        assert states(lookup_run(spark, path, job)) == {job: EXPECTED[job]}
+    assert lookup_run(spark, path, "missing").count() == 0
+    df = lookup_run(spark, path, "a")
     plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    import re
-
-    assert re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", plan)
     assert "EqualTo(job_id,a)" in plan

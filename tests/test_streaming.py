@@ -57,10 +57,3 @@ def test_run_state_stream(spark, tmp_path):
     want = {"a": ("success", [2001], 100, 100), "b": ("failed", [1999], 80, 90)}
     got = {r.job_id: (r.status, r.seasons, r.created_at, r.updated_at) for r in read_run_state(spark, state).collect()}
     assert got == want
-    # Stands for a merge interrupted after removing every bucket folder: a restart heals the table.
-    for name in os.listdir(state):
-        if name.startswith("bucket="):
-            shutil.rmtree(os.path.join(state, name))
-    start_run_state_stream(spark, feed + "/*", state, ckpt).awaitTermination()
-    got = {r.job_id: (r.status, r.seasons, r.created_at, r.updated_at) for r in read_run_state(spark, state).collect()}
-    assert got == want
