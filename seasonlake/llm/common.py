@@ -29,6 +29,15 @@ def counter(grams: np.ndarray) -> np.ndarray:
 
 def commonness(docs: DataFrame, grams_of: Callable[[pa.StringArray], np.ndarray]) -> np.ndarray:
     """For each counter, how far its phrases (hashed by ``grams_of``) are above the average, in steps of a doubling; fixed size."""
+    return levels(occurrences(docs, grams_of))
+
+
+def levels(counts: np.ndarray) -> np.ndarray:
+    return np.log2(counts / max(counts.mean(), 1) + 1).round().astype(np.uint8)
+
+
+def occurrences(docs: DataFrame, grams_of: Callable[[pa.StringArray], np.ndarray]) -> np.ndarray:
+    """How many phrases each counter has."""
     width = (1 << COUNTER_BITS) // RANGES
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,8 +56,7 @@ def commonness(docs: DataFrame, grams_of: Callable[[pa.StringArray], np.ndarray]
 
     schema = "range int, counts binary"
     rows = docs.select("text").mapInArrow(counted, schema).repartition("range").mapInArrow(summed, schema).collect()  # RANGES rows
-    counts = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(rows)]) if rows else np.zeros(1 << COUNTER_BITS)
-    return np.log2(counts / max(counts.mean(), 1) + 1).round().astype(np.uint8)
+    return np.concatenate([np.frombuffer(r["counts"], "<i8") for r in sorted(rows)]) if rows else np.zeros(1 << COUNTER_BITS)
 
 
 def _place(hashes: np.ndarray) -> np.ndarray:

@@ -7,8 +7,9 @@ n-grams would find many candidates, so the more of them a document has, the
 longer its prefix and the more shared n-grams are asked before it is verified.
 
 1. Documents with equal sets form a class; from here on a class is one row.
-2. Prefixes are spread by n-gram. N-grams that only one class has are dropped,
-   and of those that the same classes have, one stands for all.
+2. Classes meet at the n-grams of their shortest prefixes, each with its whole
+   longer prefix. N-grams that only one class has are dropped, and of those that
+   the same classes have, one stands for all.
 3. Classes that share enough of their prefixes are candidates. Each n-gram
    reports only links that connect its candidates, never all their pairs.
 4. Connected candidates form a family. All pairs of a family are verified on
@@ -16,8 +17,9 @@ longer its prefix and the more shared n-grams are asked before it is verified.
 5. Connected classes form a component.
 
 Large groups are split into blocks (see ``groups``), so no task holds one
-whole. Which n-grams are common is estimated from counts of all documents in a
-table of fixed size; it only affects the order, not the result.
+whole. Which n-grams are common is estimated from how common their words are in
+all documents, counted in a table of fixed size; it only affects the order, not
+the result.
 
 Sets are held as 64-bit hashes. Defined cases: a text with fewer than ``n``
 words has its whole sequence of words as one n-gram; a null or blank text has
@@ -35,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonlake.llm.common import bit_table, commonness, counter, marked_in, repeated_table
+from seasonlake.llm.common import COUNTER_BITS, bit_table, counter, levels, marked_in, occurrences, repeated_table
 from seasonlake.llm.groups import Forest, components, paired_blocks, runs
 from seasonlake.llm.word_hashes import phrases, portions, whole, word_hashes
 from seasonlake.workspace import fresh_folder
@@ -44,6 +46,11 @@ from seasonlake.workspace import fresh_folder
 PREFIX_BLOCK = 2000
 SET_BLOCK = 1000
 
+#: N-grams of the same classes travel as one with their number, in so many bits.
+WEIGHT_BITS = 8
+WEIGHTS = np.arange(1 << WEIGHT_BITS)
+WEIGHTS[-1] = 1 << 20
+
 
 class Alike(NamedTuple):
     """Sets of word ``n``-grams are alike when 100 * shared >= ``percent`` * all."""
@@ -60,18 +67,34 @@ def gram_sets(texts: pa.StringArray, n: int) -> Iterator[np.ndarray]:
         yield np.unique(grams[a : b - n + 1]) if b - a >= n else whole(words[a:b]) if b > a else grams[:0]
 
 
-def prefix(grams: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The n-grams to spread, and how many of them a similar document must share.
+def ranked_sets(texts: pa.StringArray, n: int, common: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sets of n-grams with how common each is likely to be: the sum of its words' levels.
+
+    Words keep their share of a corpus as it grows, so this tells rare n-grams
+    from common ones at any size, which counts of n-grams in a bounded table don't.
+    """
+    words, starts = word_hashes(texts, lower=True)
+    grams, sums = phrases(words, n), np.cumsum([0, *common[counter(words)].astype(np.int64)])
+    for a, b in zip(starts.tolist(), starts[1:].tolist()):
+        if b - a >= n:
+            own, at = np.unique(grams[a : b - n + 1], return_index=True)
+            yield own, sums[at + a + n] - sums[at + a]
+        else:
+            yield whole(words[a:b]) if b > a else grams[:0], np.zeros(min(b - a, 1), np.int64)
+
+
+def prefix(grams: np.ndarray, level: np.ndarray, expected_once: float, percent: int) -> tuple[np.ndarray, int, int]:
+    """The first n-grams of a set, how many of them a similar document must share, and how many make up the shortest prefix.
 
-    Half as many again as the least that suffices, twice as many where they are common.
+    Half as many again as the shortest prefix has, and up to twice as many if it
+    holds n-grams above the level at which one is expected to occur by chance.
     """
     needed = -(-len(grams) * percent // 100)
-    level = common[counter(grams)]
     order = np.lexsort((grams, level))
     shortest = len(grams) - needed + 1
-    cost = int(np.maximum(level[order[:shortest]].astype(int) - 1, 0).sum())
+    cost = int(np.maximum(level[order[:shortest]] - expected_once, 0).sum())
     extra = min(needed - 1, 2 + shortest // 2 + min(cost, shortest // 2))
-    return grams[order[: shortest + extra]], 1 + extra
+    return grams[order[: shortest + extra]], 1 + extra, shortest
 
 
 def _links_of(counts: np.ndarray, asked: np.ndarray | int) -> Iterator[tuple[int, int]]:
@@ -103,21 +126,60 @@ def shared(lists: list[np.ndarray], weights: list[np.ndarray] | None = None) ->
     return total
 
 
+def least_asked(size: int, percent: int) -> int:
+    """What any document similar to one with so many n-grams asks for at least."""
+    smallest = -(-size * percent // 100)
+    needed = -(-smallest * percent // 100)
+    return 1 + min(needed - 1, 2 + (smallest - needed + 1) // 2)
+
+
+def meetings(of_node: DataFrame) -> DataFrame:
+    """A row (gram, n, node, asked, grams) for each n-gram at which a class may first meet a similar one.
+
+    Similar classes share nothing ahead of the n-gram at which they first meet,
+    as all follow one order. So only what comes from there on is sent along, and
+    nothing where that is less than any similar class asks for.
+    """
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: tuple[list, ...] = ([], [], [], [], [])
+            lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("entries", "places", "sizes"))
+            for node, asked, fewest, entries, places, sizes in zip(*(batch[c].to_pylist() for c in ("node", "asked", "fewest")), *lists):
+                order = np.argsort(places)
+                entries, sizes = entries[order], sizes[order]
+                ahead = np.cumsum(WEIGHTS[entries & (len(WEIGHTS) - 1)][::-1])[::-1]
+                for i in np.flatnonzero((sizes > 1) & (ahead >= fewest)).tolist():
+                    for column, value in zip(columns, (entries[i] >> WEIGHT_BITS, sizes[i], node, asked, entries[i:])):
+                        column.append(value)
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["gram", "n", "node", "asked", "grams"])
+
+    return of_node.mapInArrow(met, "gram long, n int, node long, asked int, grams array<long>")
+
+
 def candidates(prefixes: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all classes whose prefixes (node, asked, grams) share enough n-grams."""
-    spread = prefixes.select("node", "asked", F.explode("grams").alias("gram"))
-    alike = ["n", "members"]
-    held_by = spread.groupBy("gram").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
-    useful = spread.join(held_by.groupBy(alike).agg(F.min("gram").alias("gram"), F.count("*").alias("weight")), "gram")
-    weights = F.collect_list(F.col("weight").cast("int")).alias("weights")
-    of_node = useful.groupBy("node").agg(F.first("asked").alias("asked"), F.collect_list("gram").alias("grams"), weights)
-    rows = paired_blocks(useful.select("gram", "node", "n").join(of_node, "node"), "gram", "n", "node", PREFIX_BLOCK)
+    """Links (a, b) that connect all classes whose prefixes (node, asked, fewest, keys, grams) share enough n-grams.
+
+    Classes meet at the n-grams of their shortest prefixes, the first ``keys`` of each; the others only count.
+    """
+    spread = prefixes.select("node", "keys", F.posexplode("grams").alias("place", "gram")).select("node", "gram", "place", (F.col("place") < F.col("keys")).alias("key"))
+    members = F.bit_xor(F.xxhash64("node", "key")).alias("members")
+    held_by = spread.groupBy("gram").agg(F.count("*").alias("n"), F.count_if("key").alias("n_keys"), members).where("n > 1")
+    chosen = held_by.groupBy("n", "n_keys", "members").agg(F.min("gram").alias("gram"), F.count("*").alias("weight"))
+    # an entry has its weight in the last bits; the greatest stands for any above
+    entry = F.shiftleft(F.shiftright("gram", WEIGHT_BITS), WEIGHT_BITS).bitwiseOR(F.least("weight", F.lit((1 << WEIGHT_BITS) - 1)))
+    useful = spread.join(chosen.select("gram", F.col("n_keys").cast("int").alias("n_keys"), entry.alias("entry")), "gram")
+    lists = {"entries": F.col("entry"), "places": F.col("place"), "sizes": F.when(F.col("key"), F.col("n_keys")).otherwise(F.lit(0))}
+    of_node = useful.groupBy("node").agg(*(F.collect_list(c).alias(name) for name, c in lists.items()))
+    rows = paired_blocks(meetings(of_node.join(prefixes.select("node", "asked", "fewest"), "node")), "gram", "n", "node", PREFIX_BLOCK)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
         for group in runs(batches, 2):
             nodes, asked = group["node"].to_numpy(), group["asked"].to_numpy()
-            lists, weights = ([np.asarray(x) for x in group[c].to_numpy()] for c in ("grams", "weights"))
+            entries = [np.asarray(x) for x in group["grams"].to_numpy()]
+            lists, weights = [x >> WEIGHT_BITS for x in entries], [WEIGHTS[x & (len(WEIGHTS) - 1)] for x in entries]
             if len(nodes) == 2:
                 first = dict(zip(lists[0].tolist(), weights[0].tolist()))
                 some = [(0, 1)] if sum(first.get(g, 0) for g in lists[1].tolist()) >= asked.min() else []
@@ -129,7 +191,7 @@ def candidates(prefixes: DataFrame) -> DataFrame:
                 found.clear()
         yield _pairs(found)
 
-    keyed = rows.select("gram", "block", "node", "asked", "grams", "weights").repartition("gram", "block").sortWithinPartitions("gram", "block", "node")
+    keyed = rows.select("gram", "block", "node", "asked", "grams").repartition("gram", "block").sortWithinPartitions("gram", "block", "node")
     return keyed.mapInArrow(linked, "a long, b long")
 
 
@@ -159,20 +221,25 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
-    common = spark.sparkContext.broadcast(commonness(docs, lambda texts: np.concatenate([*gram_sets(texts, alike.n)])))
+    counts = occurrences(docs, lambda texts: word_hashes(texts, lower=True)[0])
+    common = spark.sparkContext.broadcast(levels(counts))
+    # an n-gram occurs as often as there are words, times its words' shares
+    expected_once = alike.n * COUNTER_BITS - float(np.log2(max(counts.sum(), 1)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            sizes, nodes, asked, grams = [], [], [], []
-            for own in gram_sets(batch.column(1), alike.n):
-                some, least = prefix(own, common.value, alike.percent) if len(own) else (own, 1)
+            sizes, nodes, asked, fewest, keys, grams = [], [], [], [], [], []
+            for own, level in ranked_sets(batch.column(1), alike.n, common.value):
+                some, least, shortest = prefix(own, level, expected_once, alike.percent) if len(own) else (own, 1, 0)
                 sizes.append(len(own))
                 nodes.append(whole(own).view(np.int64)[0] if len(own) else None)
                 asked.append(least)
+                fewest.append(least_asked(len(own), alike.percent))
+                keys.append(shortest)
                 grams.append(some.view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, grams)]), pa.int32()), pa.array(np.concatenate(grams) if grams else [], pa.int64()))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(asked, pa.int32()), lists, batch.column(2)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "asked", "grams", "version"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *(pa.array(c, pa.int32()) for c in (asked, fewest, keys)), lists, batch.column(2)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "asked", "fewest", "keys", "grams", "version"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -181,7 +248,7 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
             sets = pa.array([g.astype("<u8").tobytes() for g in own], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(nodes, pa.int64()), sets], ["family", "n", "node", "found", "grams"])
 
-    folder, schema = fresh_folder(spark, "near-copies"), "doc_id long, n_shingles long, node long, asked int, grams array<long>, version long"
+    folder, schema = fresh_folder(spark, "near-copies"), "doc_id long, n_shingles long, node long, asked int, fewest int, keys int, grams array<long>, version long"
     docs.mapInArrow(described, schema).write.parquet(folder)
     known = spark.read.schema(schema).parquet(folder)
     linkable = known.where("node IS NOT NULL AND doc_id IS NOT NULL")
@@ -190,13 +257,16 @@ def near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [np.asarray(g)[marked_in(np.asarray(g).view(np.uint64), repeated.value)] for g in batch["grams"].to_numpy(zero_copy_only=False)]
-            some = pa.array([i for i, g in enumerate(grams) if len(g)], pa.int64())
-            lists = pa.array([g for g in grams if len(g)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["node"].take(some), batch["asked"].take(some), lists], ["node", "asked", "grams"])
-
-    thin = linkable.select("node", "asked", "grams").mapInArrow(thinned, "node long, asked int, grams array<long>")
-    prefixes = thin.groupBy("node").agg(F.first("asked").alias("asked"), F.first("grams").alias("grams"))
+            lists = [np.asarray(g) for g in batch["grams"].to_numpy(zero_copy_only=False)]
+            useful = [marked_in(g.view(np.uint64), repeated.value) for g in lists]
+            keys = [int(u[:k].sum()) for u, k in zip(useful, batch["keys"].to_pylist())]
+            some = [i for i, k in enumerate(keys) if k]
+            grams = pa.array([lists[i][useful[i]] for i in some], pa.list_(pa.int64()))
+            at = pa.array(some, pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch[c].take(at) for c in ("node", "asked", "fewest")), pa.array([keys[i] for i in some], pa.int32()), grams], ["node", "asked", "fewest", "keys", "grams"])
+
+    thin = linkable.select("node", "asked", "fewest", "keys", "grams").mapInArrow(thinned, "node long, asked int, fewest int, keys int, grams array<long>")
+    prefixes = thin.groupBy("node").agg(*(F.first(c).alias(c) for c in ("asked", "fewest", "keys", "grams")))
     families = components(candidates(prefixes))
     members = families.join(families.groupBy("component").agg(F.count("*").alias("n")), "component").join(
         classes.agg(F.min("doc_id").alias("doc_id")), "node"
