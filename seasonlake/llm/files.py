@@ -8,6 +8,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 
 def filesystem(path: str):
     """The file system and the path on it; takes plain paths and the schemes that Arrow knows."""
@@ -37,3 +40,21 @@ def opened(path: str):
     """A file to read from its start."""
     store, place = filesystem(path)
     return store.open_input_file(place)
+
+
+def stretches(docs: DataFrame, most: int = 64, least_rows: int = 200) -> tuple[DataFrame, Column]:
+    """Divide rows read from files into equal stretches by their order in the files.
+
+    Returns the rows with a column for the number of their stretch, and that
+    column. A stretch has ``least_rows`` rows or more. Takes a table as it is read.
+    """
+    name, place = "_stretch_file", F.col("_metadata.row_index")
+    placed = docs.select("*", F.col("_metadata.file_name").alias(name), place.alias("_stretch_row"))
+    counts = sorted(placed.groupBy(name).count().collect(), key=lambda r: (len(r[0].split("-")[1]) if "-" in r[0] else 0, r[0]))  # a row per file
+    total, starts = 0, []
+    for file, n in counts:
+        starts.append((file, total))
+        total += n
+    number = max(1, min(most, total // least_rows))
+    offsets = F.broadcast(docs.sparkSession.createDataFrame(starts, f"{name} string, _stretch_start long"))
+    return placed.join(offsets, name), F.floor((F.col("_stretch_start") + F.col("_stretch_row")) * number / max(total, 1))

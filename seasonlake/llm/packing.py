@@ -24,7 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.llm.tokens import encoder
@@ -103,10 +103,10 @@ class Places(NamedTuple):
     each: np.ndarray
 
 
-def places(packed: list[Bins]) -> dict[int, Places]:
+def places(packed: list[Bins], sequence: int = 0) -> dict[int, Places]:
+    """Where items go if sequences are numbered from ``sequence``."""
     runs: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
     used: dict[int, int] = defaultdict(int)
-    sequence = 0
     for bins in packed:
         offset = 0
         for length, each in bins.filled:
@@ -124,11 +124,16 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(max(0, e - capacity) if e > first else 0, capacity if e > first else first) for e in ends]
 
 
-PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, stretch int, part int, rank long"
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, blanks_count: bool = True, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
+def pack(docs: DataFrame, tokenizer: str, end_id: int, blanks_count: bool = True, capacity: int = CAPACITY, stretch: Column | None = None) -> DataFrame:
+    """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+
+    Documents that should stay in an order are packed by ``stretch``, a number
+    from 0 to at most some dozens: sequences hold documents of one stretch, and
+    those of earlier stretches have smaller numbers.
+    """
     spark = docs.sparkSession
     end = struct.pack("<I", end_id)
 
@@ -136,36 +141,44 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, blanks_count: bool = True
         part, ids_of, seen = TaskContext.get().partitionId(), encoder(tokenizer, blanks_count), defaultdict(int)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = ids_of.encode(text.as_py()) + end
                 for k, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), part, seen[length]))
-                    seen[length] += 1
+                    rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), own, part, seen[own, length]))
+                    seen[own, length] += 1
             if rows:
                 columns = zip(*rows)
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
                 names = [f.split()[0] for f in PIECE.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     # ranks only hold for the run that counted them, so the pieces are stored before anything is derived from them
     folder = fresh_folder(spark, "pieces")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, PIECE).write.parquet(folder)
+    docs.select(F.col("doc_id").cast("long"), "text", (F.lit(0) if stretch is None else stretch).cast("int").alias("stretch")).mapInArrow(encoded, PIECE).write.parquet(folder)
     pieces = spark.read.schema(PIECE).parquet(folder)
-    per_part = pieces.groupBy("length", "part").count()
-    counts = {r["length"]: r["n"] for r in per_part.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most ``capacity`` rows
-    where = spark.sparkContext.broadcast(places(pack_lengths(counts, capacity)))
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_part.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
+    per_part = pieces.groupBy("stretch", "length", "part").count()
+    counts: dict[int, dict[int, int]] = defaultdict(dict)
+    for row in per_part.groupBy("stretch", "length").agg(F.sum("count").alias("n")).collect():  # at most ``capacity`` rows a stretch
+        counts[row["stretch"]][row["length"]] = row["n"]
+    found, sequences = {}, 0
+    for own in sorted(counts):
+        packed = pack_lengths(counts[own], capacity)
+        found |= {(own, length): p for length, p in places(packed, sequences).items()}
+        sequences += sum(bins.count for bins in packed)
+    where = spark.sparkContext.broadcast(found)
+    earlier = Window.partitionBy("stretch", "length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_part.select("stretch", "length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, ranks = (batch.column(c).to_numpy() for c in ("length", "rank"))
+            stretches, lengths, ranks = (batch.column(c).to_numpy() for c in ("stretch", "length", "rank"))
             sequence, offset = np.zeros(len(ranks), np.int64), np.zeros(len(ranks), np.int64)
-            order = np.argsort(lengths, kind="stable")
-            for own in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+            kinds = stretches.astype(np.int64) * (capacity + 1) + lengths
+            order = np.argsort(kinds, kind="stable")
+            for own in np.split(order, np.flatnonzero(np.diff(kinds[order])) + 1):
                 if len(own):
                     length = int(lengths[own[0]])
-                    p = where.value[length]
+                    p = where.value[int(stretches[own[0]]), length]
                     run = np.searchsorted(p.ranks, ranks[own], "right") - 1
                     nth = ranks[own] - p.ranks[run]
                     sequence[own] = p.sequences[run] + nth // p.each[run]
@@ -174,6 +187,6 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, blanks_count: bool = True
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(offset)], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    ranked = pieces.join(bases, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("base"))
+    ranked = pieces.join(bases, ["stretch", "length", "part"]).withColumn("rank", F.col("rank") + F.col("base"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInArrow(placed, schema)
+    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "stretch", "rank").mapInArrow(placed, schema)
