@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seasonlake.llm.files import stretches
 from seasonlake.llm.mixing import training_order
 from seasonlake.llm.near_copies import one_of_each
 from seasonlake.llm.packing import pack
@@ -39,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every document its place in sequences of equal length."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    """Give every document its place in sequences of equal length; the sequences keep the training order."""
+    placed, stretch = stretches(docs)
+    return pack(placed, tokenizer_file("byte_bpe_50k.json"), end_id=0, stretch=stretch)
 
 
 STAGES = [
