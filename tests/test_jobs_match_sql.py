@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from sqlcheck import assert_matches_sql, duck_over, tables_dir
 from pyspark.sql import functions as F
@@ -92,13 +94,6 @@ def test_reconcile_flags(spark, data_dir):
     assert out.count() == out.select("dataset", "season").distinct().count()
 
 
-def test_run_link_keeps_every_accepted_call(spark, duck, data_dir):
-    links = api.request_run_link_report(spark, data_dir)
-    accepted = duck.execute(f"SELECT count(*) FROM ({api.BACKFILL_REQUEST_INTAKE_SQL}) WHERE status_code = 202").fetchall()[0][0]
-    assert links.count() == accepted
-    assert links.where("matched AND (lag_s < 0 OR lag_s > 120)").count() == 0
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_drift_report_against_brute_force(spark, scale):
     import pandas as pd
@@ -120,27 +115,24 @@ def test_drift_report_against_brute_force(spark, scale):
 def test_run_link_against_brute_force(spark, scale):
     folder = tables_dir(scale)
     con = duck_over(folder)
-    calls = con.execute(
-        f"SELECT i.request_id, i.seasons, epoch(r.received_at)::BIGINT AS t, r.body FROM ({api.BACKFILL_REQUEST_INTAKE_SQL}) i "
-        "JOIN api_requests r USING (request_id) WHERE i.status_code = 202"
-    ).fetchall()
-    puts = con.execute(
-        "SELECT job_id, arg_min(seasons, event_id) AS seasons, arg_min(created_at, event_id) AS created_at "
-        "FROM job_events WHERE op = 'put' GROUP BY job_id"
-    ).fetchall()
-    import json
-
-    want = {}
-    for request_id, seasons, t, body in calls:
-        sent = json.loads(body)["seasons"]
-        best = None
-        for job_id, run_seasons, created in puts:
-            if run_seasons is not None and created is not None and list(run_seasons) in (list(seasons), sent) and 0 <= created - t <= 120:
-                cand = (created - t, job_id)
-                best = cand if best is None or cand < best else best
-        want[request_id] = best
-    got = {r.request_id: ((r.lag_s, r.job_id) if r.matched else None) for r in api.request_run_link_report(spark, folder).collect()}
-    assert got == want
+    calls = con.execute("SELECT call_id, epoch(received_at)::BIGINT, caller_sub, status_code, response FROM start_calls WHERE status_code IN (202, 504)").fetchall()
+    runs = dict(con.execute("SELECT job_id, arg_min(created_at, event_id) FROM job_events WHERE op = 'put' GROUP BY job_id").fetchall())
+    first, named = {}, {}
+    for call_id, *call in sorted(calls):
+        first.setdefault(tuple(call), call_id)
+        found = re.search('"jobId": ?"([0-9a-f-]*)', call[3] or "")
+        named[call_id] = found[1] if found else ""
+    want = {i: (named[i], "answer") for i in first.values() if len(named[i]) == 36}
+    free = runs.keys() - {job for job, _ in want.values()}
+    pairs = [(-len(named[i]), runs[job] - t, i, job) for (t, *_), i in first.items() if i not in want for job in free if 0 <= runs[job] - t <= 5 and job.startswith(named[i])]
+    taken = set()
+    for _, _, i, job in sorted(pairs):
+        if i not in want and job not in taken:
+            want[i] = (job, "time")
+            taken.add(job)
+    got = {r.call_id: (r.logged_first, r.job_id, r.linked_by) for r in api.request_run_link_report(spark, folder).collect()}
+    assert got == {i: (first[tuple(call)], *want.get(first[tuple(call)], (None, None))) for i, *call in calls}
+    assert sum(job is not None for _, job, _ in got.values()) > len(got) * 0.9
 
 
 def test_drift_report_marks_the_layout_change(spark, data_dir):
