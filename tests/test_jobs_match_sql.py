@@ -124,7 +124,7 @@ def test_run_link_against_brute_force(spark, scale):
         named[call_id] = found[1] if found else ""
     want = {i: (named[i], "answer") for i in first.values() if len(named[i]) == 36}
     free = runs.keys() - {job for job, _ in want.values()}
-    pairs = [(-len(named[i]), runs[job] - t, i, job) for (t, *_), i in first.items() if i not in want for job in free if 0 <= runs[job] - t <= 5 and job.startswith(named[i])]
+    pairs = [(-len(named[i]), runs[job] - t, i, job) for (t, *_), i in first.items() if i not in want for job in free if runs[job] is not None and 0 <= runs[job] - t <= 5 and job.startswith(named[i])]
     taken = set()
     for _, _, i, job in sorted(pairs):
         if i not in want and job not in taken:
