@@ -1,7 +1,7 @@
 """A compressed full-text index of word sequences: the Burrows-Wheeler transform in a wavelet tree.
 
-The index answers, for many patterns at once, which suffixes begin with a
-pattern: a backward search that takes the pattern's words from last to first,
+The index keeps the tree alone, not the text or its sorted suffixes. It answers,
+for many patterns at once, which range of the suffixes begins with a pattern: a backward search that takes the pattern's words from last to first,
 each narrowing a range of the sorted suffixes by two rank queries per level of
 the tree.
 """
@@ -51,9 +51,10 @@ class FMIndex:
     """Index of a text of small positive integers, in which zeros separate sequences."""
 
     def __init__(self, text: np.ndarray) -> None:
-        self.suffixes = sorted_suffixes(text)
+        suffixes = sorted_suffixes(text)
+        self.size = len(text)
         self.smaller = np.concatenate(([0], np.cumsum(np.bincount(text))))
-        last = text[self.suffixes - 1]
+        last = text[suffixes - 1]
         self.levels: list[tuple[int, Bits]] = []
         for shift in range(max(1, int(text.max()).bit_length()) - 1, -1, -1):
             bits = (last >> shift) & 1
@@ -76,7 +77,7 @@ class FMIndex:
         The search of a row ends early once a single suffix is left; as far as
         it came, that suffix is the only candidate.
         """
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.suffixes), np.int64)
+        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), self.size, np.int64)
         open_ = np.arange(len(patterns))
         for k in range(patterns.shape[1] - 1, -1, -1):
             low[open_], high[open_] = self.step(patterns[open_, k], low[open_], high[open_])

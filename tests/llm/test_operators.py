@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seasonlake.llm import frames, html_text, mixing, near_copies, neighbours, packing, passages, quality, token_counts, token_files, warc
 from seasonlake.llm.columns import n_words
 from seasonlake.llm.files import written
-from seasonlake.llm.fm_index import FMIndex
+from seasonlake.llm.fm_index import FMIndex, sorted_suffixes
 from seasonlake.llm.tokens import tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -116,7 +116,9 @@ def test_near_copies_with_split_groups(docs, monkeypatch):
     assert sorted(near_copies.near_copies(docs).collect()) == whole
 
 
-def test_passages_match_a_plain_search(docs, empty):
+@pytest.mark.parametrize("crowded", [1000, 2])
+def test_passages_match_a_plain_search(docs, empty, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
     unique = docs.dropDuplicates(["doc_id"]).checkpoint()
     seen, want = set(), []
     for row in sorted(unique.collect(), key=lambda r: r.doc_id):
@@ -133,15 +135,55 @@ def test_passages_match_a_plain_search(docs, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_passages_that_repeat_within_a_run_of_words(spark, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 3)
+    texts = ["a " * 500, "a " * 22, "a b c " * 40, "x " * 21, "a " * 19]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r[0]: r[1] for r in passages.without_repeats(rows).select("row.doc_id", "n_removed").collect()}
+    assert removed == {0: 499, 1: 22, 2: 117, 3: 20, 4: 0}
+
+
+def test_names_spread_over_many_shards(monkeypatch):
+    """Small shards find what one large shard finds, and pass on every segment of a crowded name once."""
+    import pyarrow as pa
+
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(400):
+        words = rng.integers(0, 2, 24).astype("<u4") if i % 3 else np.arange(24, dtype="<u4")
+        rows.append({"name": i // 150, "crowded": i >= 150, "id": i, "version": 0, "start": 0, "words": words.tobytes()})
+    batches = [pa.RecordBatch.from_pylist(rows[k : k + 20]) for k in range(0, 400, 20)]
+
+    def found():
+        both = pa.Table.from_batches(passages.searched(iter(batches))).to_pylist()
+        return sorted((r["id"], r["low"], r["high"]) for r in both if r["words"] is None), sorted(r["id"] for r in both if r["words"])
+
+    whole = found()
+    assert whole[0] and whole[1]
+    monkeypatch.setattr(passages, "SHARD_WORDS", 500)
+    assert found() == whole
+
+
+def test_later_windows_need_the_index(monkeypatch):
+    """Repeats are known by their range in the index alone."""
+    import pyarrow as pa
+
+    words = np.arange(30, dtype="<u4")
+    segments = pa.array([words.tobytes(), words[5:].tobytes()], pa.binary())
+    assert passages.later_windows(segments, np.arange(2))[0].tolist() == [False] * 11 + [True] * 6
+    monkeypatch.setattr(FMIndex, "search", lambda self, patterns: (np.arange(len(patterns)), np.arange(len(patterns)) + 1))
+    assert not passages.later_windows(segments, np.arange(2))[0].any()
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     text = np.concatenate([np.append(rng.integers(1, 4, rng.integers(1, 12)), 0) for _ in range(60)])
-    index = FMIndex(text)
+    index, suffixes = FMIndex(text), sorted_suffixes(text)
     for size in (1, 2, 4):
         patterns = rng.integers(1, 4, (50, size))
         for pattern, low, high in zip(patterns, *index.search(patterns)):
             there = {i for i in range(len(text) - size + 1) if (text[i : i + size] == pattern).all()}
-            assert (set(index.suffixes[low:high].tolist()) == there) if len(there) > 1 else high - low <= 1
+            assert (set(suffixes[low:high].tolist()) == there) if len(there) > 1 else high - low <= 1
 
 
 def test_mix_meets_its_targets(docs, empty):
