@@ -150,8 +150,8 @@ def test_names_spread_over_many_shards(monkeypatch):
     rng = np.random.default_rng(4)
     rows = []
     for i in range(400):
-        words = rng.integers(0, 2, 24).astype("<u4") if i % 3 else np.arange(24, dtype="<u4")
-        rows.append({"name": i // 150, "crowded": i >= 150, "id": i, "version": 0, "start": 0, "words": words.tobytes()})
+        words = (rng.integers(0, 2, 24) if i % 3 else np.arange(24)) + i // 150 * 100  # equal words have equal names
+        rows.append({"name": i // 150, "crowded": i >= 150, "id": i, "version": 0, "start": 0, "words": words.astype("<u4").tobytes()})
     batches = [pa.RecordBatch.from_pylist(rows[k : k + 20]) for k in range(0, 400, 20)]
 
     def found():
