@@ -229,6 +229,24 @@ def replace_seasons(spark: SparkSession, rows: DataFrame, root: str, dataset: st
     return seasons
 
 
+def _loaded_files_path(root: str, dataset: str, season: int) -> str:
+    return f"{dataset_path(root, dataset)}/_loaded-{int(season)}"
+
+
+def note_loaded_files(rows: DataFrame, root: str, dataset: str, season: int) -> None:
+    """Note the files behind ``rows`` as loaded, so that the season's streams pass over them."""
+    rows.select(F.col("_metadata.file_path").alias("file")).distinct().write.mode("append").parquet(_loaded_files_path(root, dataset, season))
+
+
+def not_loaded(rows: DataFrame, file: str, root: str, dataset: str, season: int) -> DataFrame:
+    """The rows whose file, named in the column ``file``, isn't noted as loaded."""
+    spark, path = rows.sparkSession, _loaded_files_path(root, dataset, season)
+    if not LakeFS(spark).exists(path):
+        return rows
+    loaded = spark.read.schema("file string").parquet(path)
+    return rows.join(loaded, rows[file] == loaded["file"], "left_anti")
+
+
 def _stored_files(parts: Sequence[str], fs: LakeFS) -> list[tuple[str, int]]:
     return [f for part in parts for f in fs.data_files(part)]
 

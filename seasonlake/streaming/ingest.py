@@ -18,13 +18,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from seasonlake.operators.folded_table import FoldedTable, newest_rows
-from seasonlake.operators.lake import season_path
+from seasonlake.operators.lake import not_loaded, season_path
 from seasonlake.operators.ledger import LEDGER_SCHEMA
 from seasonlake.operators.state_table import merge_run_state
 from seasonlake.operators.versions import BATCH_FOLDER, VersionedFolder
 from seasonlake.sources.registry import SEASON
 
 
+#: Column for the file that a streamed row came in; never stored.
+FEED_FILE = "_feed_file"
+
+
 def stream_tag(checkpoint: str) -> str:
     """Short stable name of a stream: the same checkpoint always gives the same tag."""
     return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:10]
@@ -76,7 +80,8 @@ def start_in_play_stream(
     Each micro-batch lands in its own folder ``stream-<tag>-batch-<id>``
     inside ``{root}/{dataset}/season={in_play}``, the tag naming the stream
     by its checkpoint; a replayed batch overwrites its own folder, or is left
-    out when that has been merged into others. Rows of other seasons are ignored and no other partition is touched. Reading the dataset restores ``season`` from the folder. Give
+    out when that has been merged into others. Rows from files that a backfill has
+    loaded are left out too. Rows of other seasons are ignored and no other partition is touched. Reading the dataset restores ``season`` from the folder. Give
     ``schema`` when the feed folder may still be empty at start.
     """
     schema = schema or _feed_schema(spark, feed_dir, file_glob)
@@ -84,12 +89,15 @@ def start_in_play_stream(
     tag = stream_tag(checkpoint)
     rows = _file_stream(spark, feed_dir, schema, file_glob, max_files_per_trigger).where(
         F.col(SEASON) == in_play
-    )
+    ).select("*", F.col("_metadata.file_path").alias(FEED_FILE))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if VersionedFolder(spark, target).holds(tag, batch_id) or batch.isEmpty():
+        if VersionedFolder(spark, target).holds(tag, batch_id):
+            return
+        batch = not_loaded(batch, FEED_FILE, root, dataset, in_play)
+        if batch.isEmpty():
             return
-        batch.drop(SEASON).write.mode("overwrite").parquet(f"{target}/{BATCH_FOLDER.format(tag, batch_id)}")
+        batch.drop(SEASON, FEED_FILE).write.mode("overwrite").parquet(f"{target}/{BATCH_FOLDER.format(tag, batch_id)}")
 
     return _start(rows, write_batch, checkpoint, available_now, interval)
 

@@ -7,8 +7,9 @@ import shutil
 
 
 from seasonlake.operators.lake import read_dataset
-from seasonlake.operators.ledger import LEDGER_SCHEMA
+from seasonlake.operators.ledger import LEDGER_SCHEMA, Ledger
 from seasonlake.operators.state_table import read_run_state
+from seasonlake.plans.handover import hand_over_season, stored_row_counts
 from seasonlake.streaming.ingest import start_in_play_stream, start_run_state_stream
 
 
@@ -57,3 +58,29 @@ def test_run_state_stream(spark, tmp_path):
     want = {"a": ("success", [2001], 100, 100), "b": ("failed", [1999], 80, 90)}
     got = {r.job_id: (r.status, r.seasons, r.created_at, r.updated_at) for r in read_run_state(spark, state).collect()}
     assert got == want
+
+
+def test_backfill_takes_over_a_season_in_play(spark, tmp_path):
+    feed, root, ckpt = str(tmp_path / "feed"), str(tmp_path / "lake"), str(tmp_path / "ckpt")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, "season int, name string").coalesce(1).write.mode("append").parquet(feed)
+
+    def stream():
+        start_in_play_stream(spark, feed, root, "inj", 2026, ckpt, max_files_per_trigger=1).awaitTermination()
+
+    deliver((2026, "a"), (2026, "a"), (2025, "old"))
+    stream()
+    last = os.path.join(ckpt, "commits", "0")
+    os.remove(last)  # a stop before the batch was committed: it is repeated after the backfill
+    os.remove(os.path.join(ckpt, "commits", ".0.crc"))
+    deliver((2026, "b"), (2026, None))
+    assert hand_over_season(spark, {"inj": feed}, root, 2026, ledger).status == "success"
+    deliver((2026, "b"), (2027, "new"))
+    stream()
+    stream()
+    got = sorted((r.season, r.name or "") for r in read_dataset(spark, root, "inj").collect())
+    assert got == [(2026, ""), (2026, "a"), (2026, "a"), (2026, "b"), (2026, "b")]
+    assert [tuple(r) for r in stored_row_counts(spark, root, ["inj"]).collect()] == [("inj", 2026, 5, 3)]
+    assert [r.op for r in ledger.events().orderBy("event_id").collect()] == ["put", "update"]
