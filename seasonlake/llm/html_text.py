@@ -21,6 +21,7 @@ on to the next block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -66,10 +67,11 @@ LAYOUT_SHARES = (0.5, 0.9)
 class Node:
     """A block element; ``marks`` are the unwanted names that it and the elements around it carry."""
 
-    __slots__ = ("name", "parent", "outside", "marks", "points")
+    __slots__ = ("name", "parent", "outside", "marks", "depth")
 
     def __init__(self, name: str, parent: Node | None, outside: bool, marks: frozenset[str]) -> None:
-        self.name, self.parent, self.outside, self.marks, self.points = name, parent, outside, marks, 0.0
+        self.name, self.parent, self.outside, self.marks = name, parent, outside, marks
+        self.depth = parent.depth + 1 if parent else 0
 
 
 def ends_of(html: str, name: str) -> dict[int, int]:
@@ -91,6 +93,7 @@ class Page:
     def __init__(self, html: str) -> None:
         self.paragraphs: list[tuple[Node, Node, str, float]] = []
         self.node = self.root = Node("", None, False, frozenset())
+        self.open: Counter[str] = Counter()
         self.leading: set[str] = set()
         self.headed = False
         self.parts: list[str] = []
@@ -132,13 +135,20 @@ class Page:
         self.linked = 0
 
     def close(self, *names: str, within: tuple[str, ...] = ()) -> None:
+        if not any(self.open[name] for name in names):
+            return
         node = self.node
-        while node.parent and node.name not in names:
+        while node.name not in names:
             if node.name in within:
                 return
             node = node.parent
-        if node.parent:
-            self.node = node.parent
+        self.leave(node)
+
+    def leave(self, node: Node) -> None:
+        """End a node and all that is open in it."""
+        while self.node is not node.parent:
+            self.open[self.node.name] -= 1
+            self.node = self.node.parent
 
     def tag(self, name: str, ends: bool, attributes: str) -> None:
         if name == "a":
@@ -153,7 +163,7 @@ class Page:
             self.close(name)
             return
         if self.node.name == "p" or self.node.name in HEADINGS:
-            self.node = self.node.parent
+            self.leave(self.node)
         if name in SELF_CLOSING:
             self.close(*SELF_CLOSING[name], within=("ul", "ol", "dl", "table"))
         if name != "hr":
@@ -162,6 +172,7 @@ class Page:
                 names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).split()
                 marks = marks.union(n for n in names if UNWANTED.search(n) and not LAYOUT.search(n))
             self.node = Node(name, self.node, self.node.outside or name in OUTSIDE, marks)
+            self.open[name] += 1
             if name == "main" or (name == "h1" and not self.headed):
                 self.leading |= marks
                 self.headed = self.headed or name == "h1"
@@ -187,16 +198,25 @@ def worth(text: str, links: float) -> float:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, two line ends between them."""
     paragraphs = Page(html or "").wanted()
-    nodes: dict[Node, None] = {}
-    for node, _, text, links in paragraphs:
-        points, share = worth(text, links), 1.0
-        while node:
-            nodes.setdefault(node)
-            node.points += points * share
-            node, share = node.parent, share / 2
-    if not nodes:
+    points: dict[Node, float] = {}
+    size: dict[Node, int] = {}
+    linked: dict[Node, float] = {}
+    for container, _, text, links in paragraphs:
+        node = container
+        while node and node not in points:
+            points[node], size[node], linked[node] = 0.0, 0, 0.0
+            node = node.parent
+        points[container] += worth(text, links)
+        size[container] += len(text)
+        linked[container] += len(text) * links
+    if not points:
         return ""
-    best = max(nodes, key=lambda n: n.points)
+    inner_first = sorted(points, key=lambda n: -n.depth)
+    for node in inner_first[:-1]:  # all but the root pass on what they have
+        points[node.parent] += points[node] / 2
+        size[node.parent] += size[node]
+        linked[node.parent] += linked[node]
+    best = max(points, key=points.__getitem__)
     around = [best]
     while around[-1].parent:
         around.append(around[-1].parent)
@@ -204,26 +224,15 @@ def main_text(html: str | None) -> str:
         best = next((n for n in reversed(around) if n.name == name), best)
     above = set(around[around.index(best) + 1 :])
 
-    size: dict[Node, int] = dict.fromkeys(nodes, 0)
-    linked: dict[Node, float] = dict.fromkeys(nodes, 0.0)
-    for node, _, text, links in paragraphs:
-        while node and node not in above:
-            size[node] += len(text)
-            linked[node] += len(text) * links
-            node = node.parent
-
-    def belongs(node: Node | None) -> bool:
-        """Whether the article, or a part beside it that is more than links, holds the node."""
-        while node and node not in above:
-            if node is best or linked[node] <= MAX_LINK_SHARE * size[node]:
-                return True
-            node = node.parent
-        return False
+    belongs: set[Node] = set()  # what the article, or a part beside it that is more than links, holds
+    for node in reversed(inner_first):
+        if node not in above and (node is best or node.parent in belongs or linked[node] <= MAX_LINK_SHARE * size[node]):
+            belongs.add(node)
 
     kept: list[str] = []
     follows = False
     for node, element, text, links in reversed(paragraphs):  # a heading goes with what follows it
-        follows = belongs(node) or (follows if element.name in HEADINGS else links <= MAX_LINK_SHARE)
+        follows = node in belongs or (follows if element.name in HEADINGS else links <= MAX_LINK_SHARE)
         if follows:
             kept.append(text)
     return "\n\n".join(reversed(kept))

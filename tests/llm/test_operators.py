@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -335,6 +336,13 @@ def test_main_text_goes_on_behind_an_element_without_end(tag):
     assert html_text.main_text("<p>Start.</p><script>run(1)<p>End.</p>") == "Start.\n\nEnd."
 
 
+@pytest.mark.parametrize("tags", ["<div>", "<div><p>word", "<div></table>", "<div><li>word"])
+def test_main_text_takes_linear_time_on_unclosed_tags(tags):
+    began = time.process_time()
+    text = html_text.main_text(f"<body><p>{PROSE}</p>{tags * 30_000}")
+    assert text.startswith(PROSE.strip()) and time.process_time() - began < 10
+
+
 def test_piece_counts_match_greedy_matching(docs):
     vocabulary = ["a", "b", "c", "ab", "abc", "abcd", "bcx", "cd", "Ġ", "Ġa", "Ġabca"]
     counter, rng = token_counts.PieceCounter(vocabulary), random.Random(3)
