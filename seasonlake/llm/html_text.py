@@ -3,8 +3,11 @@
 Every paragraph earns points for its length and its commas, less the share of
 its text that is links. Its container gets them whole, containers further up a
 falling part. The container with the most points holds the article, or the
-<article> or <main> around it does. Everything else on the page belongs to it
-too, however short, unless it is mostly links.
+<article> or <main> around it does, and everything inside belongs to it, however
+short. Beside it a part stays if it has many points itself, is built like the
+article's own branch (the next section of the same sort), or holds the page's
+only main heading; boxes that earn little, such as adverts, go. So do parts that
+are mostly links.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments never count, whether marked by their element or by
@@ -57,9 +60,12 @@ TAGS_OF = {name: re.compile(rf"(?i)<(/?){name}(?=[\s/>]){ATTRIBUTES}") for name
 BLOCK_TAG = re.compile(rf"(?i)</?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])")
 NAMED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 COMMA = re.compile("[,،，、]")
+CLASS = re.compile(r"""(?i)\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
 #: Parts beside the article with a greater share of links are lists of links.
 MAX_LINK_SHARE = 0.5
+#: Parts beside the article need this share of its points, and at least so many: three paragraphs or so.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 10.0
 #: A name with more than this share of the page's points sets nothing apart: the first holds if the page's main heading or part is under it too.
 LAYOUT_SHARES = (0.5, 0.9)
 
@@ -67,12 +73,17 @@ LAYOUT_SHARES = (0.5, 0.9)
 class Node:
     """A block element; ``marks`` are the unwanted names that it and the elements around it carry."""
 
-    __slots__ = ("name", "parent", "outside", "marks", "depth")
+    __slots__ = ("name", "parent", "outside", "marks", "attributes", "depth")
 
-    def __init__(self, name: str, parent: Node | None, outside: bool, marks: frozenset[str]) -> None:
-        self.name, self.parent, self.outside, self.marks = name, parent, outside, marks
+    def __init__(self, name: str, parent: Node | None, outside: bool, marks: frozenset[str], attributes: str = "") -> None:
+        self.name, self.parent, self.outside, self.marks, self.attributes = name, parent, outside, marks, attributes
         self.depth = parent.depth + 1 if parent else 0
 
+    def sort(self) -> tuple[str, str]:
+        """What parts of one sort have in common: the element and its class, whatever numbers that holds."""
+        named = CLASS.search(self.attributes)
+        return self.name, re.sub(r"\d+", "", named[1] or named[2] or named[3] or "").strip() if named else ""
+
 
 def ends_of(html: str, name: str) -> dict[int, int]:
     """Where the elements of an opaque kind end, by where they start; those without an end tag are left out."""
@@ -171,7 +182,7 @@ class Page:
             if attributes and name not in ("html", "body", "article", "main"):
                 names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).split()
                 marks = marks.union(n for n in names if UNWANTED.search(n) and not LAYOUT.search(n))
-            self.node = Node(name, self.node, self.node.outside or name in OUTSIDE, marks)
+            self.node = Node(name, self.node, self.node.outside or name in OUTSIDE, marks, attributes)
             self.open[name] += 1
             if name == "main" or (name == "h1" and not self.headed):
                 self.leading |= marks
@@ -222,17 +233,31 @@ def main_text(html: str | None) -> str:
         around.append(around[-1].parent)
     for name in ("main", "article"):  # an article is one piece, however it is divided inside
         best = next((n for n in reversed(around) if n.name == name), best)
-    above = set(around[around.index(best) + 1 :])
-
-    belongs: set[Node] = set()  # what the article, or a part beside it that is more than links, holds
+    place = around.index(best)
+    branch = dict(zip(around[place + 1 :], around[place:]))  # by container above the article, the child that leads to it
+    enough = max(SIBLING_POINTS, SIBLING_SHARE * points[best])
+    heading = next((container for container, element, _, _ in paragraphs if element.name == "h1"), None)
+    titled: set[Node] = set()
+    while heading and heading is not best and heading not in branch:
+        titled.add(heading)
+        heading = heading.parent
+    if heading is best:
+        titled.clear()
+
+    belongs: set[Node] = set()  # what the article, or a part that stays beside it, holds
     for node in reversed(inner_first):
-        if node not in above and (node is best or node.parent in belongs or linked[node] <= MAX_LINK_SHARE * size[node]):
+        if node in branch:
+            continue
+        beside = node.parent in branch and node.sort() == branch[node.parent].sort()
+        if node is best or node.parent in belongs or (
+            linked[node] <= MAX_LINK_SHARE * size[node] and (points[node] >= enough or beside or node in titled)
+        ):
             belongs.add(node)
 
     kept: list[str] = []
     follows = False
     for node, element, text, links in reversed(paragraphs):  # a heading goes with what follows it
-        follows = node in belongs or (follows if element.name in HEADINGS else links <= MAX_LINK_SHARE)
+        follows = node in belongs or (follows if element.name in HEADINGS else node in branch and links <= MAX_LINK_SHARE)
         if follows:
             kept.append(text)
     return "\n\n".join(reversed(kept))
