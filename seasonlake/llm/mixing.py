@@ -143,8 +143,9 @@ def mix(docs: DataFrame, size: Column, shares: Sequence[Share] = SHARES, max_rep
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """What the mix takes of every document, in training order; unused documents come last."""
-    mixed = mix(docs.select("doc_id", "source", "text"), n_words(F.col("text")))
-    return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "position").orderBy(F.col("position").asc_nulls_last())
+    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("words"))  # texts stay where they are
+    mixed = mix(sized, F.col("words")).select("row.doc_id", "size", "source_size", "target", "taken", "position")
+    return mixed.orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def training_order(docs: DataFrame) -> DataFrame:

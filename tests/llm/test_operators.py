@@ -197,6 +197,9 @@ def test_mix_meets_its_targets(docs, empty):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 1
         assert own[0].source_size == sum(r["size"] for r in own)
     assert all(0 <= r.taken <= 3 * r["size"] and (r.position is None) == (r.taken == 0) for r in rows)
+    report = mixing.mix_report(docs).collect()
+    plain = {(d, len(WORD.findall(t or ""))) for d, t in made_up_texts()}
+    assert {(r.doc_id, r["size"]) for r in report} == plain and sum(r.taken for r in report) == sum(r.taken for r in rows)
     assert mixing.training_order(docs).columns == docs.columns
     assert mixing.training_order(empty).count() == 0
 
@@ -329,6 +332,25 @@ def test_main_text_keeps_short_sections(inside):
     assert html_text.main_text(f"<body><{inside}><div>{long}</div><div>{short}</div></{inside}>{links}</body>") == expected
 
 
+@pytest.mark.parametrize("name", ["rail", "teaser", "offer-box", "site-alert", "author-bio", "outbrain"])
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_main_text_leaves_out_boxes_of_any_name(name, article):
+    box = f"<div class='{name}'><p>Save half on shoes this week only.</p></div>"
+    text = f"<{article} class='text'><p>{PROSE}</p><p>End.</p></{article}>"
+    for page in (f"<body>{box}{text}{box}</body>", f"<body><div>{box}</div><div class='page'>{text}{box}</div></body>"):
+        assert html_text.main_text(page) == f"{PROSE.strip()}\n\nEnd."
+    titled = f"<body><div class='top'><h1>Title</h1></div>{box}{text}</body>"
+    assert html_text.main_text(titled) == f"Title\n\n{PROSE.strip()}\n\nEnd."
+
+
+def test_main_text_is_where_the_points_are(monkeypatch):
+    """Two long paragraphs outweigh many short lines; without points for length and commas they wouldn't."""
+    page = f"<body><div class='offers'>{'<p>Now half off</p>' * 4}</div><div class='text'>{f'<p>{PROSE}</p>' * 2}</div></body>"
+    assert html_text.main_text(page) == "\n\n".join([PROSE.strip()] * 2)
+    monkeypatch.setattr(html_text, "worth", lambda text, links: 1.0)
+    assert html_text.main_text(page) != "\n\n".join([PROSE.strip()] * 2)
+
+
 @pytest.mark.parametrize("tag", ["<svg/>", "<math />", "<title/>", "<button>", "<select>", "<script src='a.js'/>", "<svg><svg></svg>"])
 def test_main_text_goes_on_behind_an_element_without_end(tag):
     for rest in ("", "<svg><title>Icon</title></svg><button>Press</button><select><option>One</select><script>'<script>'</script>"):
