@@ -19,9 +19,10 @@ import logging
 import math
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -135,8 +136,8 @@ def _season_parts(spark: SparkSession, path: str, fs: LakeFS) -> dict[str, list[
         return dict(zip(names, pool.map(lambda name: VersionedFolder(spark, f"{path}/{name}", fs).parts(), names)))
 
 
-def merged_schema(spark: SparkSession, parts: Sequence[str], fs: LakeFS) -> T.StructType:
-    """The columns of all files under ``parts`` in order of appearance, of the widest type each has.
+def _written_schemas(spark: SparkSession, parts: Sequence[str], fs: LakeFS) -> dict[str, T.StructType]:
+    """The schema of every folder with data under ``parts``.
 
     Files written together share a schema, so one footer of each folder is
     enough: a folder's own files are one write, every folder inside it another.
@@ -148,23 +149,58 @@ def merged_schema(spark: SparkSession, parts: Sequence[str], fs: LakeFS) -> T.St
         return None if sample is None else spark.read.parquet(sample).schema
 
     with ThreadPoolExecutor(max_workers=8) as pool:
-        schemas = list(pool.map(written_schema, folders))
+        return {folder: schema for folder, schema in zip(folders, pool.map(written_schema, folders)) if schema is not None}
+
+
+def _common_fields(schemas: Iterable[T.StructType]) -> list[T.StructField]:
+    """All columns in order of appearance, of the widest type each has."""
     fields: dict[str, T.DataType] = {}
     for schema in schemas:
-        for f in schema.fields if schema is not None else []:
+        for f in schema.fields:
             fields[f.name] = _wider(fields[f.name], f.dataType) if f.name in fields else f.dataType
-    return T.StructType([T.StructField(n, t, True) for n, t in fields.items() if n != SEASON])
+    return [T.StructField(n, t, True) for n, t in fields.items() if n != SEASON]
+
+
+def _read_as(
+    spark: SparkSession, parts: Sequence[str], schema: T.StructType, written: dict[str, T.StructType], fs: LakeFS, base: str | None = None
+) -> DataFrame:
+    """All rows under ``parts`` with the columns of ``schema``.
+
+    Parquet files can be read with any wider type, except that bigint can't be
+    read as double. Files where that is asked for are read as they are, then cast.
+    """
+    reader = spark.read if base is None else spark.read.option("basePath", base)
+    doubles = {f.name for f in schema.fields if f.dataType == T.DoubleType()}
+    whole = {fs.qualify(folder): frozenset(f.name for f in found if f.name in doubles and f.dataType == T.LongType()) for folder, found in written.items()}
+    if not any(whole.values()):
+        return reader.schema(schema).parquet(*parts)
+    alike: dict[frozenset[str], list[str]] = {}
+    for file, _ in _stored_files(parts, fs):
+        folder = file.rpartition("/")[0]
+        while folder not in whole:
+            folder = folder.rpartition("/")[0]
+        alike.setdefault(whole[folder], []).append(file)
+
+    def cast(longs: frozenset[str], files: list[str]) -> DataFrame:
+        stored = T.StructType([T.StructField(f.name, T.LongType() if f.name in longs else f.dataType, True) for f in schema.fields])
+        return reader.schema(stored).parquet(*files).select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
+
+    return reduce(DataFrame.unionAll, (cast(longs, files) for longs, files in alike.items()))
 
 
 def dataset_schema(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> T.StructType:
-    """Union of the column sets of all stored seasons, integer columns widened.
+    """Union of the column sets of all stored seasons, number columns widened.
 
     Columns keep the order in which they first appear, seasons taken in
     ascending order; ``season`` comes first.
     """
     fs = fs or LakeFS(spark)
     parts = [p for found in _season_parts(spark, dataset_path(root, dataset), fs).values() for p in found]
-    return T.StructType([T.StructField(SEASON, T.IntegerType(), True), *merged_schema(spark, parts, fs).fields])
+    return _with_season(_written_schemas(spark, parts, fs))
+
+
+def _with_season(written: dict[str, T.StructType]) -> T.StructType:
+    return T.StructType([T.StructField(SEASON, T.IntegerType(), True), *_common_fields(written.values())])
 
 
 def _read_stored(spark: SparkSession, path: str, schema: T.StructType | str, fs: LakeFS) -> DataFrame:
@@ -172,9 +208,13 @@ def _read_stored(spark: SparkSession, path: str, schema: T.StructType | str, fs:
     parts = _season_parts(spark, path, fs)
     if not parts:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*_paths(path, parts))
+
+
+def _paths(path: str, parts: dict[str, list[str]]) -> list[str]:
+    """What to read for all seasons: the dataset's folder where every season folder counts whole."""
     whole = all(found == [f"{path}/{name}"] for name, found in parts.items())
-    paths = [path] if whole else [p for found in parts.values() for p in found]
-    return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    return [path] if whole else [p for found in parts.values() for p in found]
 
 
 def read_dataset(
@@ -187,13 +227,20 @@ def read_dataset(
     """Every stored row of a dataset as one table, whatever column set each season was written with.
 
     A column missing from a season's files reads as null for its rows; integer
-    columns of different widths read as the widest. Without stored seasons the
-    result is empty, with ``schema`` when given.
+    columns of different widths read as the widest, and as double where another
+    season has fractions. Without stored seasons the result is empty, with
+    ``schema`` when given.
     """
     fs = fs or LakeFS(spark)
-    merged = schema or dataset_schema(spark, root, dataset, fs)
+    path = dataset_path(root, dataset)
+    found = _season_parts(spark, path, fs)
+    parts = [p for season in found.values() for p in season]
+    written = _written_schemas(spark, parts, fs)
+    merged = schema or _with_season(written)
     data_cols = [f.name for f in merged.fields if f.name != SEASON]
-    return _read_stored(spark, dataset_path(root, dataset), merged, fs).select(SEASON, *data_cols)
+    if not parts:
+        return spark.createDataFrame([], merged).select(SEASON, *data_cols)
+    return _read_as(spark, _paths(path, found), merged, written, fs, path).select(SEASON, *data_cols)
 
 
 def stored_seasons(spark: SparkSession, root: str, dataset: str, fs: LakeFS | None = None) -> list[int]:
@@ -275,7 +322,8 @@ def compact_dataset(spark: SparkSession, root: str, dataset: str, target_bytes:
         wanted = math.ceil(sum(size for _, size in files) / target_bytes)
         if len(files) <= wanted or (len(parts) == 1 and "version-" in parts[0] and fs.exists(f"{parts[0]}/{MERGED}")):
             return False
-        rows = spark.read.schema(merged_schema(spark, parts, fs)).parquet(*parts)
+        written = _written_schemas(spark, parts, fs)
+        rows = _read_as(spark, parts, T.StructType(_common_fields(written.values())), written, fs)
         folder.replace(rows.coalesce(wanted), batches)
         fs.touch(f"{folder.parts()[0]}/{MERGED}")
         folder.remove_replaced()

@@ -21,7 +21,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -263,27 +263,21 @@ def ledger_anomalies(events: DataFrame) -> DataFrame:
     """Runs whose ledger history is irregular, with one flag per kind of irregularity."""
     is_put = F.col("op") == "put"
     is_update = F.col("op") == "update"
-    per_job = events.groupBy("job_id").agg(
+    # Starts have no second, so each job has one row with all of them, and one for every second with a finish.
+    per_second = events.groupBy("job_id", F.when(is_update, F.col("updated_at")).alias("second")).agg(
         F.count_if(is_put).alias("n_put"),
         F.count_if(is_update).alias("n_update"),
         F.min(F.when(is_put, F.col("event_id"))).alias("first_put_id"),
         F.min(F.when(is_update, F.col("event_id"))).alias("first_update_id"),
-        F.min_by("created_at", F.when(is_put, F.col("event_id"))).alias("first_created"),
+        F.min_by("created_at", F.when(is_put, F.col("event_id"))).alias("created"),
     )
-    same_second = (
-        events.where(is_update)
-        .select("job_id", F.col("updated_at").alias("first_created"))
-        .join(per_job.select("job_id", "first_created"), ["job_id", "first_created"])
-        .select("job_id", F.lit(True).alias("same_second"))
-        .distinct()
-    )
-    flags = per_job.join(same_second, "job_id", "left").select(
-        "job_id",
-        (F.col("n_put") == 0).alias("missing_start"),
-        (F.col("n_update") == 0).alias("missing_finish"),
-        (F.col("n_put") > 1).alias("repeated_start"),
-        F.coalesce(F.col("first_update_id") < F.col("first_put_id"), F.lit(False)).alias("finish_first"),
-        F.coalesce(F.col("same_second"), F.lit(False)).alias("same_second"),
+    started = F.max("created").over(Window.partitionBy("job_id"))
+    flags = per_second.withColumn("in_first_second", F.col("second") == started).groupBy("job_id").agg(
+        (F.sum("n_put") == 0).alias("missing_start"),
+        (F.sum("n_update") == 0).alias("missing_finish"),
+        (F.sum("n_put") > 1).alias("repeated_start"),
+        F.coalesce(F.min("first_update_id") < F.min("first_put_id"), F.lit(False)).alias("finish_first"),
+        F.coalesce(F.bool_or("in_first_second"), F.lit(False)).alias("same_second"),
     )
     any_flag = (
         F.col("missing_start")

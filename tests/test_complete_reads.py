@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seasonlake.functions.requests import request_checks
 from seasonlake.jobs import ingest, ledger
 from seasonlake.operators.fs import LakeFS
-from seasonlake.operators.lake import read_dataset
+from seasonlake.operators.lake import compact_dataset, read_dataset
 
 
 def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_path):
@@ -28,6 +28,23 @@ def test_column_that_appears_during_a_season_is_read(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [("a", None), ("b", 1)]
 
 
+@pytest.mark.parametrize("kinds", [("bigint", "double"), ("float", "bigint"), ("int", "double"), ("smallint", "float"), ("bigint", "int")])
+def test_number_types_that_differ_between_seasons(spark, tmp_path, kinds):
+    """Across seasons and, once a season's files are merged, within one."""
+    for k, kind in enumerate(kinds):
+        rows = spark.createDataFrame([(k + 3,), (None,)], "yards int").select(F.col("yards").cast(kind), F.lit("x").alias(f"only_{k}"))
+        rows.write.parquet(f"{tmp_path}/injuries/season={2020 + k}")
+        rows.write.parquet(f"{tmp_path}/injuries/season=2026/stream-a-batch-{k:012d}")
+    expected = sorted([(2020, 3, "x"), (2020, None, "x"), (2021, 4, None), (2021, None, None), *[(2026, n, o) for n, o in ((3, "x"), (None, "x"), (4, None), (None, None))]], key=str)
+
+    def stored():
+        return sorted(map(tuple, read_dataset(spark, str(tmp_path), "injuries").select("season", "yards", "only_0").collect()), key=lambda r: str((r[0], r[1] and int(r[1]), r[2])))
+
+    assert stored() == expected
+    assert 2026 in compact_dataset(spark, str(tmp_path), "injuries")
+    assert stored() == expected
+
+
 def test_refused_delete_is_an_error(spark, tmp_path):
     class Refusing:
         """Stands for a store that doesn't let go of a folder."""
