@@ -9,7 +9,9 @@ others are reranked on their original values.
 
 Queries and vectors meet block by block: each block of queries goes to every
 group of vector blocks, each pair of blocks returns its best, and those are
-merged. Blocks have a bounded size, so memory doesn't depend on the table.
+merged. Blocks have a bounded size, so memory doesn't depend on the table. The
+copies of the queries only pass between tasks: a broadcast would bring all of
+them to the driver at once.
 
 Defined cases: vectors that are null, empty or zero, or hold a null or
 non-finite component, take no part; vectors are only compared with those of
@@ -142,7 +144,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
-        data.join(asked, ["dimension", "slot"])
+        data.join(asked.hint("merge"), ["dimension", "slot"])
         .select("dimension", "query_ids", "queries", "ids", "vectors", "codes", "fit")
         .mapInArrow(scored, "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(best))

@@ -398,3 +398,11 @@ def test_neighbours_match_brute_force(spark):
         order = sorted((-round(float(s), 12), int(i)) for i, s in zip(ids, unit @ unit[ids == q][0]) if i != q)
         hits += len({i for _, i in order[:5]} & set(found[q]))
     assert hits >= 0.95 * 5 * len(queries)
+
+
+def test_neighbours_send_no_vectors_through_the_driver(spark):
+    vectors = np.random.default_rng(3).standard_normal((200, 4)).tolist()
+    found = neighbours.search(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 4 * 5
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan.split("Initial Plan")[0]
