@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seasonlake.functions import anchored_season, is_admin, key_dataset, loose_season, request_checks
 from seasonlake.functions.keys import written_entry_parts
+from seasonlake.operators.api import intake_answers
 from seasonlake.sources.seasons import completed_seasons, validate_seasons
 
 KEYS = [
@@ -141,3 +142,11 @@ def test_completed_seasons():
     for start, end in ((2011, 2026), (2020, 2019), (2020, 2027)):
         with pytest.raises(ValueError):
             completed_seasons(2027, start, end)
+
+
+def test_answers_read_each_body_once(spark, capsys):
+    calls = spark.range(3).selectExpr("id AS request_id", "'POST' AS method", "timestamp_ntz'2024-05-01' AS received_at", "'admin' AS groups_claim", "CAST(NULL AS array<string>) AS groups_list", "concat('{\"seasons\": [', 2022 + id, ']}') AS body")
+    answers = intake_answers(calls, with_job_id=False)
+    answers.explain()
+    assert capsys.readouterr().out.count("from_json(") == 3  # as a member, alone and as digits
+    assert [tuple(r) for r in answers.orderBy("request_id").collect()] == [(0, 202, None, [2022]), (1, 202, None, [2023]), (2, 400, "not_complete", None)]
