@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +53,11 @@ def stretches(docs: DataFrame, most: int = 64, least_rows: int = 200) -> tuple[D
     placed = docs.select("*", F.col("_metadata.file_name").alias(name), place.alias("_stretch_row"))
     counts = sorted(placed.groupBy(name).count().collect(), key=lambda r: (len(r[0].split("-")[1]) if "-" in r[0] else 0, r[0]))  # a row per file
     total, starts = 0, []
-    for file, n in counts:
-        starts.append((file, total))
+    for _, n in counts:
+        starts.append(total)
         total += n
     number = max(1, min(most, total // least_rows))
-    offsets = F.broadcast(docs.sparkSession.createDataFrame(starts, f"{name} string, _stretch_start long"))
+    # an Arrow table needs no Python workers of its own to become a DataFrame
+    first = pa.table({name: pa.array([file for file, _ in counts], pa.string()), "_stretch_start": pa.array(starts, pa.int64())})
+    offsets = F.broadcast(docs.sparkSession.createDataFrame(first))
     return placed.join(offsets, name), F.floor((F.col("_stretch_start") + F.col("_stretch_row")) * number / max(total, 1))

@@ -138,19 +138,20 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, blanks_count: bool = True
     end = struct.pack("<I", end_id)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, ids_of, seen = TaskContext.get().partitionId(), encoder(tokenizer, blanks_count), defaultdict(int)
-        for batch in batches:
-            rows = []
-            for doc_id, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                ids = ids_of.encode(text.as_py()) + end
-                for k, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
-                    rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), own, part, seen[own, length]))
-                    seen[own, length] += 1
-            if rows:
-                columns = zip(*rows)
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
-                names = [f.split()[0] for f in PIECE.split(", ")]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        part, seen = TaskContext.get().partitionId(), defaultdict(int)
+        with encoder(tokenizer, blanks_count) as ids_of:
+            for batch in batches:
+                rows = []
+                for doc_id, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                    ids = ids_of.encode(text.as_py()) + end
+                    for k, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
+                        rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), own, part, seen[own, length]))
+                        seen[own, length] += 1
+                if rows:
+                    columns = zip(*rows)
+                    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64())
+                    names = [f.split()[0] for f in PIECE.split(", ")]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     # ranks only hold for the run that counted them, so the pieces are stored before anything is derived from them
     folder = fresh_folder(spark, "pieces")

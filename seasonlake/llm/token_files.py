@@ -49,10 +49,9 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, blanks_coun
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        name, ids_of, end = f"tokens-{part:06d}.tfrecord", encoder(tokenizer, blanks_count), struct.pack("<I", end_id)
-        width = 2 if max(ids_of.vocabulary, end_id + 1) <= 1 << 16 else 4
-        at = 0
-        with written(f"{folder}/{name}") as out:
+        name, end, at = f"tokens-{part:06d}.tfrecord", struct.pack("<I", end_id), 0
+        with encoder(tokenizer, blanks_count) as ids_of, written(f"{folder}/{name}") as out:
+            width = 2 if max(ids_of.vocabulary, end_id + 1) <= 1 << 16 else 4
             for batch in batches:
                 texts, doc_ids = batch.column(1).to_pylist(), batch.column(0).to_pylist()
                 for a, b in batches_of(texts):

@@ -12,7 +12,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from contextlib import contextmanager
+from threading import Timer
 
 BLANK = r"\x20\x09-\x0D"
 #: Blanks beyond the ASCII ones; they may join a run of blanks, so such texts aren't cut.
@@ -85,10 +86,30 @@ class Encoder:
         return b"".join(map(self.pieces.__getitem__, self.cut(text)))
 
 
-@cache
-def encoder(path: str, blanks_count: bool) -> Encoder:
-    """One encoder per Python worker and file."""
-    return Encoder(path, blanks_count)
+#: Seconds that an encoder is kept for the next task.
+KEPT_S = 5.0
+_kept: dict[tuple[str, bool], Encoder] = {}
+_releases: dict[tuple[str, bool], Timer] = {}
+
+
+@contextmanager
+def encoder(path: str, blanks_count: bool) -> Iterator[Encoder]:
+    """One encoder per Python worker and file, shared by tasks that follow each other.
+
+    Workers outlive a job and go on to others, so what an encoder has learned is
+    released when no task asks for it any more.
+    """
+    key = path, blanks_count
+    if key in _releases:
+        _releases.pop(key).cancel()
+    found = _kept.pop(key, None) or Encoder(path, blanks_count)
+    try:
+        yield found
+    finally:
+        _kept[key] = found
+        _releases[key] = Timer(KEPT_S, _kept.pop, (key, None))
+        _releases[key].daemon = True
+        _releases[key].start()
 
 
 def batches_of(texts: list[str | None], characters: int = 4_000_000) -> Iterator[tuple[int, int]]:

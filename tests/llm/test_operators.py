@@ -8,13 +8,14 @@ import io
 import random
 import re
 import time
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seasonlake.llm import frames, html_text, mixing, near_copies, neighbours, packing, passages, quality, token_counts, token_files, warc
+from seasonlake.llm import frames, html_text, mixing, near_copies, neighbours, packing, passages, quality, token_counts, token_files, tokens, warc
 from seasonlake.llm.columns import n_words
 from seasonlake.llm.files import written
 from seasonlake.llm.fm_index import FMIndex, sorted_suffixes
@@ -239,6 +240,22 @@ def test_token_files_round_trip(docs, empty, tmp_path):
     assert token_files.read(docs.sparkSession, str(tmp_path / "b")).count() == 0
 
 
+def test_idle_encoders_are_released(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_S", 0.3)
+    path = tokenizer_file("byte_bpe_50k.json")
+    with tokens.encoder(path, True) as first:
+        assert first.encode("one two")
+    with tokens.encoder(path, True) as second:
+        assert second is first
+    held = weakref.ref(first)
+    del first, second
+    for _ in range(50):
+        time.sleep(0.1)
+        if held() is None:
+            break
+    assert held() is None
+
+
 def test_damaged_frames_are_noticed():
     assert frames.short_crc(b"123456789") == frames.crc32c([b"123456789"])[0] == 0xE3069283
     data = bytearray(b"".join(frames.framed([b"", b"abc", bytes(1000)])))
