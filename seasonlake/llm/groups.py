@@ -46,23 +46,6 @@ def runs(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-class Forest:
-    """Connected parts of a group; each is named by its first member."""
-
-    def __init__(self, n: int) -> None:
-        self.parent = list(range(n))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def join(self, i: int, j: int) -> None:
-        i, j = self.root(i), self.root(j)
-        self.parent[max(i, j)] = min(i, j)
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and its ``component``, the smallest node it is linked with over any number of links (a, b).
 

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonlake.llm.common import COUNTER_BITS, bit_table, counter, levels, marked_in, occurrences, repeated_table
-from seasonlake.llm.groups import Forest, components, paired_blocks, runs
+from seasonlake.llm.groups import components, paired_blocks, runs
 from seasonlake.llm.word_hashes import phrases, portions, whole, word_hashes
 from seasonlake.workspace import fresh_folder
 
@@ -51,6 +51,10 @@ WEIGHT_BITS = 8
 WEIGHTS = np.arange(1 << WEIGHT_BITS)
 WEIGHTS[-1] = 1 << 20
 
+#: Sets of a block that are compared with all others at once, and elements looked at together.
+STRIP = 256
+WIDTH = 1024
+
 
 class Alike(NamedTuple):
     """Sets of word ``n``-grams are alike when 100 * shared >= ``percent`` * all."""
@@ -97,33 +101,47 @@ def prefix(grams: np.ndarray, level: np.ndarray, expected_once: float, percent:
     return grams[order[: shortest + extra]], 1 + extra, shortest
 
 
-def _links_of(counts: np.ndarray, asked: np.ndarray | int) -> Iterator[tuple[int, int]]:
-    """A link from the first member of each connected part to every other one."""
-    forest = Forest(len(counts))
-    for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(counts >= asked, 1)))):
-        forest.join(i, j)
-    for i in range(len(counts)):
-        if (first := forest.root(i)) != i:
-            yield first, i
-
+def shared(lists: list[np.ndarray], weights: list[np.ndarray] | None = None) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """How many elements each two of some sets have in common, a strip at a time: a few sets, themselves with all later ones, the numbers.
 
-def shared(lists: list[np.ndarray], weights: list[np.ndarray] | None = None) -> np.ndarray:
-    """How many elements each two of some sets have in common; an element counts by its weight."""
+    An element counts by its weight. What is held grows with the sets and with
+    their number, not with its square.
+    """
     found, column, seen = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
     weight = np.ones(len(found), np.float32)
     if weights:
         weight[column] = np.concatenate(weights)
     row, useful = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), seen[column] > 1
     row, column = row[useful], column[useful]
-    total, order = np.zeros((len(lists), len(lists)), np.float32), np.argsort(column, kind="stable")
+    order = np.argsort(column, kind="stable")
     row, column, weight = row[order], np.cumsum(np.diff(column[order], prepend=-1) > 0) - 1, weight[seen > 1]
-    width = 4096
-    for at in range(0, len(weight), width):
-        a, b = np.searchsorted(column, (at, at + width))
-        held = np.zeros((len(lists), min(width, len(weight) - at)), np.float32)
-        held[row[a:b], column[a:b] - at] = 1
-        total += (held * weight[at : at + width]) @ held.T
-    return total
+    cuts = np.searchsorted(column, np.arange(0, len(weight) + WIDTH, WIDTH))
+    for first in range(0, len(lists), STRIP):
+        total = np.zeros((min(STRIP, len(lists) - first), len(lists) - first), np.float32)
+        for at, a, b in zip(range(0, len(weight), WIDTH), cuts, cuts[1:]):
+            later = row[a:b] >= first
+            held = np.zeros((len(lists) - first, min(WIDTH, len(weight) - at)), np.float32)
+            held[row[a:b][later] - first, column[a:b][later] - at] = 1
+            total += (held[: len(total)] * weight[at : at + WIDTH]) @ held.T
+        yield slice(first, first + STRIP), slice(first, None), total
+
+
+def links_of(n: int, strips: Iterator[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """A link from the first member of each connected part to every other one.
+
+    ``strips`` tell which members are linked, some of them against themselves
+    and all later ones; none is asked for once all that are left are connected.
+    """
+    part, i = np.arange(n), 0
+    while i < n and (part[i:] != part[i]).any():
+        for linked in next(strips):
+            near = np.unique(part[i:][linked[-(n - i) :]])
+            if len(near) > 1 or (len(near) and near[0] != part[i]):
+                joined = np.isin(part, [*near, part[i]])
+                part[joined] = part[joined].min()
+            i += 1
+    others = np.flatnonzero(part != np.arange(n))
+    yield from zip(part[others].tolist(), others.tolist())
 
 
 def least_asked(size: int, percent: int) -> int:
@@ -184,7 +202,7 @@ def candidates(prefixes: DataFrame) -> DataFrame:
                 first = dict(zip(lists[0].tolist(), weights[0].tolist()))
                 some = [(0, 1)] if sum(first.get(g, 0) for g in lists[1].tolist()) >= asked.min() else []
             else:
-                some = _links_of(shared(lists, weights), np.minimum.outer(asked, asked))
+                some = links_of(len(nodes), (counts >= np.minimum.outer(asked[own], asked[later]) for own, later, counts in shared(lists, weights)))
             found.update((int(nodes[i]), int(nodes[j])) for i, j in some)
             if len(found) > 100_000:
                 yield _pairs(found)
@@ -205,9 +223,10 @@ def verified(sets: DataFrame, percent: int) -> DataFrame:
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, 2):
             nodes, lists = group["node"].to_numpy(), [np.frombuffer(g.as_py(), "<u8") for g in group["grams"]]
-            sizes, common = np.array([len(x) for x in lists]), shared(lists).astype(np.int64)
-            alike = common * (100 + percent) - percent * np.add.outer(sizes, sizes)  # 100 * shared >= percent * (all)
-            yield _pairs({(int(nodes[i]), int(nodes[j])) for i, j in _links_of(alike, 0)})
+            sizes = np.array([len(x) for x in lists])
+            # 100 * shared >= percent * (all)
+            alike = (common.astype(np.int64) * (100 + percent) >= percent * np.add.outer(sizes[own], sizes[later]) for own, later, common in shared(lists))
+            yield _pairs({(int(nodes[i]), int(nodes[j])) for i, j in links_of(len(nodes), alike)})
 
     rows = paired_blocks(sets, "family", "n", "node", SET_BLOCK).select("family", "block", "node", "grams")
     return rows.repartition("family", "block").sortWithinPartitions("family", "block", "node").mapInArrow(linked, "a long, b long")

@@ -8,6 +8,7 @@ import io
 import random
 import re
 import time
+import tracemalloc
 import weakref
 import zlib
 
@@ -118,6 +119,18 @@ def test_near_copies_with_split_groups(docs, monkeypatch):
     assert sorted(near_copies.near_copies(docs).collect()) == whole
 
 
+@pytest.mark.parametrize("shared_by_all", [30, 4])
+def test_a_large_group_is_compared_without_listing_its_pairs(shared_by_all):
+    n = 2500
+    sets = [np.array([*range(shared_by_all), 100 + i // 2], np.uint64) for i in range(n)]
+    tracemalloc.start()
+    links = list(near_copies.links_of(n, (counts >= 5 for _, _, counts in near_copies.shared(sets))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == ([(0, i) for i in range(1, n)] if shared_by_all > 5 else [(i - 1, i) for i in range(1, n, 2)])
+    assert peak < 64 << 20  # a number for each pair would take 25 MB, a list of them hundreds
+
+
 @pytest.mark.parametrize("crowded", [1000, 2])
 def test_passages_match_a_plain_search(docs, empty, monkeypatch, crowded):
     monkeypatch.setattr(passages, "CROWDED", crowded)
