@@ -66,6 +66,23 @@ def test_a_stop_leaves_every_season_whole(spark, tmp_path):
     assert counts(spark, root, "a") == {1999: 3, 2000: 2, 2001: 2}
 
 
+@pytest.mark.parametrize("changed_since", [False, True])
+def test_a_named_replacement_goes_on_where_it_stopped(spark, tmp_path, changed_since):
+    root = str(tmp_path / "lake")
+    write_partitions(frame(spark, OLD), root, "a")
+    with pytest.raises(KeyboardInterrupt):  # 1999 is in place, 2000 is there but doesn't count yet
+        replace_seasons(spark, frame(spark, NEW), root, "a", Stopping(spark, 5), run="fix-1")
+    assert stored(spark, root) == {1999: ["new0", "new1"], 2000: ["old0", "old1", "old2"], 2001: ["old0", "old1", "old2"]}
+    if changed_since:
+        replace_seasons(spark, frame(spark, OLD[:3]), root, "a")
+    first = VersionedFolder(spark, season_path(root, "a", 1999))
+    before = first.parts()
+    assert replace_seasons(spark, frame(spark, NEW), root, "a", run="fix-1") == [1999, 2000, 2001]
+    assert (first.parts() != before) == changed_since
+    assert stored(spark, root) == {season: ["new0", "new1"] for season in (1999, 2000, 2001)}
+    assert spark.read.parquet(f"{root}/a").count() == 6  # what was replaced is gone, also where the first start left it
+
+
 def feed(spark, folder, k, rows, columns="season int, name string, n int"):
     spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{folder}/{k}")
 
