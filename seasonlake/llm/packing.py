@@ -27,7 +27,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonlake.llm.tokens import encoder
+from seasonlake.llm.tokens import TOGETHER, encoder
+from seasonlake.llm.word_hashes import portions
 from seasonlake.workspace import fresh_folder
 
 CAPACITY = 2048
@@ -140,10 +141,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, blanks_count: bool = True
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         with encoder(tokenizer, blanks_count) as ids_of:
-            for batch in batches:
+            for batch in portions(batches, characters=TOGETHER):
                 rows = []
-                for doc_id, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                    ids = ids_of.encode(text.as_py()) + end
+                for doc_id, ids, own in zip(batch.column(0).to_pylist(), ids_of.encode_all(batch["text"]), batch.column(2).to_pylist()):
+                    ids += end
                     for k, (start, length) in enumerate(cut(len(ids) // 4, capacity)):
                         rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), own, part, seen[own, length]))
                         seen[own, length] += 1

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from seasonlake.llm.files import opened, written
 from seasonlake.llm.frames import framed, unframed
-from seasonlake.llm.tokens import batches_of, encoder
+from seasonlake.llm.tokens import TOGETHER, encoder
+from seasonlake.llm.word_hashes import portions
 
 #: Before the tokens: whether there is an id, bytes per token, the id.
 HEAD = struct.Struct("<?B6xq")
@@ -52,19 +53,17 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, blanks_coun
         name, end, at = f"tokens-{part:06d}.tfrecord", struct.pack("<I", end_id), 0
         with encoder(tokenizer, blanks_count) as ids_of, written(f"{folder}/{name}") as out:
             width = 2 if max(ids_of.vocabulary, end_id + 1) <= 1 << 16 else 4
-            for batch in batches:
-                texts, doc_ids = batch.column(1).to_pylist(), batch.column(0).to_pylist()
-                for a, b in batches_of(texts):
-                    ids = [ids_of.encode(t) + end for t in texts[a:b]]
-                    records = framed([record(d, x, width) for d, x in zip(doc_ids[a:b], ids)])
-                    sizes = np.array([len(r) for r in records])
-                    out.write(b"".join(records))
-                    offsets = at + np.cumsum(sizes) - sizes
-                    at += int(sizes.sum())
-                    yield pa.RecordBatch.from_pydict(
-                        {"part": pa.array([part] * len(ids), pa.int32()), "file": [name] * len(ids), "doc_id": pa.array(doc_ids[a:b], pa.int64()),
-                         "offset": offsets, "bytes": sizes, "n_tokens": np.array([len(x) // 4 for x in ids])}
-                    )
+            for batch in portions(batches, characters=TOGETHER):
+                ids = [x + end for x in ids_of.encode_all(batch["text"])]
+                records = framed([record(d, x, width) for d, x in zip(batch["doc_id"].to_pylist(), ids)])
+                sizes = np.array([len(r) for r in records])
+                out.write(b"".join(records))
+                offsets = at + np.cumsum(sizes) - sizes
+                at += int(sizes.sum())
+                yield pa.RecordBatch.from_pydict(
+                    {"part": pa.array([part] * len(ids), pa.int32()), "file": [name] * len(ids), "doc_id": batch["doc_id"],
+                     "offset": offsets, "bytes": sizes, "n_tokens": np.array([len(x) // 4 for x in ids])}
+                )
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encoded, INDEX).write.parquet(f"{folder}/index")

@@ -13,6 +13,7 @@ import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -253,6 +254,28 @@ def test_token_files_round_trip(docs, empty, tmp_path):
     assert token_files.read(docs.sparkSession, str(tmp_path / "b")).count() == 0
 
 
+@pytest.mark.parametrize(("name", "blanks_count"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_ids_of_a_batch_are_the_tokenizers_own(name, blanks_count):
+    from tokenizers import Tokenizer
+
+    plain, rng = Tokenizer.from_file(tokenizer_file(name)), random.Random(5)
+    plain.encode_special_tokens = True
+    # made up for the test: letters, marks and blanks that tokenizers treat in different ways, in any order
+    parts = [*"abstJHİςé'',.!?-_(<012 \n\t\r\x00\x1c\x85\xa0\u2003\u0301\u030c\u0338\u20e3漢п½가ªº×😀", "  ", "'s", "'LL", "don't", "Word", "word,", "<|endoftext|>"]
+    texts = [None, "", " ", *("".join(rng.choices(parts[: rng.choice((20, len(parts)))], k=rng.randint(0, 30))) for _ in range(3000))]
+    want = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    ids_of = tokens.Encoder(tokenizer_file(name), blanks_count)
+    assert ids_of.encode_all(pa.array(texts)) == want
+    assert ids_of.encode_all(pa.array(texts)[7:90]) == want[7:90]
+    assert ids_of.encode_all(pa.array([None, ""], pa.string())) == [b"", b""]
+
+
+def test_words_are_learned_once_whatever_stands_around_them():
+    ids_of = tokens.Encoder(tokenizer_file("word_bpe_49k.json"), blanks_count=False)
+    ids_of.encode("Rain\n\nrain, (rain) RAIN")
+    assert set(ids_of.pieces) == {"rain", ",", "(", ")"}
+
+
 def test_idle_encoders_are_released(monkeypatch):
     monkeypatch.setattr(tokens, "KEPT_S", 0.3)
     path = tokenizer_file("byte_bpe_50k.json")
